@@ -145,7 +145,7 @@ def nearest_anchor(df: DataFrame, vec: str, anchors: Sequence[tuple[str, Sequenc
         a = [float(x) for x in a]
         an = float(np.linalg.norm(np.asarray(a, dtype=np.float64)))
         sim = _dot(v, a) / (norm * F.lit(an)) if an > 0 else F.lit(None).cast("double")
-        scored.append(F.struct(sim.alias("s"), F.lit(-i).alias("o"), F.lit(str(label)).alias("l")))
+        scored.append(F.struct(sim.alias("s"), F.lit(-i).alias("o"), F.lit(None if label is None else str(label)).cast("string").alias("l")))
     best = F.array_max(F.array(*scored))
     out = df.withColumn("__best", F.when(valid, best))
     label = F.col("__best.l")

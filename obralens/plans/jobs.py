@@ -515,7 +515,8 @@ def nearest_anchor(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError(f"{n} labels exceed the anchor bound of {classify.MAX_ANCHORS}")
     # Bounded by the check above: one row per label.
     rows = firsts.select("label", "a.vec_id", "a.embedding").orderBy("vec_id").collect()
-    anchors = [(str(r["label"]), list(r["embedding"])) for r in rows if r["embedding"] is not None]
+    anchors = [(None if r["label"] is None else str(r["label"]), list(r["embedding"]))
+               for r in rows if r["embedding"] is not None]
     return classify.nearest_anchor(emb, "embedding", anchors).select("vec_id", "anchor_label", "similarity")
 
 
