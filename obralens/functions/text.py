@@ -3,6 +3,11 @@
 Every feed column lands as text, so numbers and dates are parsed here. All
 parsers are total: text that does not have the expected shape becomes null
 instead of raising, which keeps the jobs safe under ANSI mode.
+
+Each expression has a SQL-text builder (``*_sql``) and a Column form. Wide
+projections are assembled from the SQL text and sent to the JVM in one
+``selectExpr`` call; the resulting plan is the same as with Column objects,
+but building it costs one round trip instead of dozens per column.
 """
 
 from __future__ import annotations
@@ -30,8 +35,54 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 YEAR_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    out = []
+    for ch in value:
+        if ch in "'\\" or not ch.isprintable() or ch.isspace():
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+WHITESPACE_SQL = sql_string(WHITESPACE)
+
+
+def clean_text_sql(e: str) -> str:
+    return f"btrim(replace({e}, '\"', ''), {WHITESPACE_SQL})"
+
+
+def is_blank_sql(e: str) -> str:
+    return f"(btrim({e}, {WHITESPACE_SQL}) = '')"
+
+
+def parse_number_sql(e: str) -> str:
+    return f"CASE WHEN {e} RLIKE {sql_string(NUMBER_PATTERN)} THEN try_cast({e} AS DOUBLE) END"
+
+
+def parse_timestamp_sql(e: str) -> str:
+    parts = ", ".join(f"int(substr({e}, {p}, {n}))" for p, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
+    return f"CASE WHEN {e} RLIKE {sql_string(TIMESTAMP_PATTERN)} THEN try_make_timestamp_ntz({parts}) END"
+
+
+def parse_year_month_sql(e: str) -> str:
+    return (f"CASE WHEN {e} RLIKE {sql_string(YEAR_MONTH_PATTERN)} "
+            f"THEN make_date(int(substr({e}, 1, 4)), int(substr({e}, 5, 2)), 1) END")
+
+
+def rule_label_sql(e: str, rules: Sequence[tuple[str, Sequence[str]]]) -> str:
+    low = f"lower({e})"
+    arms = []
+    for label, words in rules:
+        cond = " OR ".join(f"contains({low}, {sql_string(w)})" for w in words)
+        arms.append(f"WHEN {cond} THEN {sql_string(label)}")
+    return "CASE " + " ".join(arms) + " END"
 
 
 def clean_text(c: str | Column) -> Column:
@@ -40,17 +91,22 @@ def clean_text(c: str | Column) -> Column:
     Null stays null and an empty result stays empty; inner whitespace, case
     and accents are kept.
     """
-    return F.btrim(F.replace(_col(c), F.lit('"'), F.lit("")), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(quoted(c)))
+    return F.btrim(F.replace(c, F.lit('"'), F.lit("")), F.lit(WHITESPACE))
 
 
 def is_blank(c: str | Column) -> Column:
     """True when the text is empty after stripping outer whitespace."""
-    return F.btrim(_col(c), F.lit(WHITESPACE)) == F.lit("")
+    if isinstance(c, str):
+        return F.expr(is_blank_sql(quoted(c)))
+    return F.btrim(c, F.lit(WHITESPACE)) == F.lit("")
 
 
 def parse_number(c: str | Column) -> Column:
     """Text to double when it is a plain decimal number, else null."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_number_sql(quoted(c)))
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
@@ -60,20 +116,20 @@ def parse_timestamp(c: str | Column) -> Column:
     Other layouts, impossible dates and empty text become null. Built from
     the fields directly, so the session time zone never shifts a value.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_timestamp_sql(quoted(c)))
 
     def part(pos: int, length: int) -> Column:
         return F.substring(c, pos, length).cast("int")
 
-    value = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
+    value = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(c.rlike(TIMESTAMP_PATTERN), value)
 
 
 def parse_year_month(c: str | Column) -> Column:
     """Six-character 'yyyyMM' text to the first day of that month, else null."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_year_month_sql(quoted(c)))
     value = F.make_date(F.substring(c, 1, 4).cast("int"), F.substring(c, 5, 2).cast("int"), F.lit(1))
     return F.when(c.rlike(YEAR_MONTH_PATTERN), value)
 
@@ -84,7 +140,9 @@ def rule_label(text: str | Column, rules: Sequence[tuple[str, Sequence[str]]]) -
     Keywords are plain substrings (no regex meaning), matched unanchored and
     accent-sensitively. Null text or no match gives null.
     """
-    lowered = F.lower(_col(text))
+    if isinstance(text, str):
+        return F.expr(rule_label_sql(quoted(text), rules))
+    lowered = F.lower(text)
     expr = None
     for label, words in rules:
         hit = None

@@ -39,7 +39,7 @@ class HashedNgramEncoder:
     replace it (for example a sentence-embedding model loaded per task).
     """
 
-    def __init__(self, dim: int = 512, ngram: int = 4):
+    def __init__(self, dim: int = 256, ngram: int = 4):
         self.dim = dim
         self.ngram = ngram
 
@@ -116,9 +116,14 @@ def embed_texts(df: DataFrame, text: str, encoder=None, out: str = "embedding")
     return df.withColumn(out, embedding_udf(encoder)(F.col(text)))
 
 
+def _array_literal(values: Sequence[float]) -> Column:
+    """One array<double> literal node (not one node per element)."""
+    return F.expr("array(" + ", ".join(repr(float(x)) + "D" for x in values) + ")")
+
+
 def _dot(vec: Column, anchor: Sequence[float]) -> Column:
-    lit = F.array(*[F.lit(float(x)) for x in anchor])
-    return F.aggregate(F.zip_with(vec, lit, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return F.aggregate(F.zip_with(vec, _array_literal(anchor), lambda a, b: a * b), F.lit(0.0),
+                       lambda acc, x: acc + x)
 
 
 def nearest_anchor(df: DataFrame, vec: str, anchors: Sequence[tuple[str, Sequence[float]]],

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obralens import preset
+from obralens.functions.text import quoted, sql_string
 
 # Null-key rows are spread over this many hash buckets before a join.
 NULL_KEY_SALT_BUCKETS = 64
@@ -142,13 +143,14 @@ def first_in_star_order(df: DataFrame, key: str = preset.KEY, lifecycle: str = p
     The struct compared is (lifecycle rank, source line, every other column
     in frame order), so it carries the row itself; no second copy is needed.
     """
+    q = quoted
     rest = [c for c in df.columns if c not in (key, lifecycle, record)]
-    ordered = [record, lifecycle, *rest]
-    row = F.struct(lifecycle_rank(lifecycle).alias("__rank"), F.col(record),
-                   *[F.col(c) for c in rest], F.col(lifecycle))
-    out = df.groupBy(key).agg(F.min(row).alias("__first"))
-    picked = out.select(F.col(key), *[F.col("__first." + c).alias(c) for c in ordered])
-    return picked.select(*df.columns)
+    rank = (f"CASE {q(lifecycle)} WHEN {sql_string(preset.ACTIVE)} THEN 0 "
+            f"WHEN {sql_string(preset.CLOSED)} THEN 1 ELSE 2 END")
+    fields = ", ".join([f"{rank} AS __rank", q(record), *[q(c) for c in rest], q(lifecycle)])
+    out = df.groupBy(key).agg(F.expr(f"min(struct({fields}))").alias("__first"))
+    picked = [q(c) if c == key else f"__first.{q(c)} AS {q(c)}" for c in df.columns]
+    return out.selectExpr(*picked)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obralens import preset
+from obralens.functions import text as T
+from obralens.functions.dates import null_after_year_sql, whole_days_sql
 from obralens.operators import cleaning, metrics
 from obralens.operators.classify import classify_hybrid
 from obralens.operators.dimensional import (
@@ -27,7 +29,7 @@ from obralens.operators.dimensional import (
     dim_project,
     dim_structure,
 )
-from obralens.operators.relational import bounded_broadcast, enrich_left, first_in_star_order, union_tagged
+from obralens.operators.relational import bounded_broadcast, enrich_left, first_in_star_order
 from obralens.sources.feeds import Feeds
 from obralens.sources.layers import materialize
 
@@ -36,23 +38,42 @@ from obralens.sources.layers import materialize
 MAX_BROADCAST_DIM_ROWS = 2_000_000
 
 
+def _clean_master(df: DataFrame, allow: list[str], tag: str) -> DataFrame:
+    """One projection: allow-listed columns cleaned, categoricals imputed,
+    the lifecycle tag added."""
+    exprs = [T.quoted(preset.RECORD_ID)]
+    for c in [c for c in allow if c in df.columns]:
+        e = T.clean_text_sql(T.quoted(c))
+        if c in preset.IMPUTED_CATEGORIES:
+            e = f"CASE WHEN {e} IS NULL OR {e} = '' THEN {T.sql_string(preset.IMPUTE_LABEL)} ELSE {e} END"
+        exprs.append(f"{e} AS {T.quoted(c)}")
+    exprs.append(f"{T.sql_string(tag)} AS {T.quoted(preset.LIFECYCLE)}")
+    return df.selectExpr(*exprs)
+
+
 def project_master(active: DataFrame, closed: DataFrame) -> DataFrame:
-    """Cleaned, allow-listed active and closed rows, tagged and imputed."""
-    act = cleaning.select_present(cleaning.strip_artefacts(active), preset.ACTIVE_COLUMNS, keep=[preset.RECORD_ID])
-    clo = cleaning.select_present(cleaning.strip_artefacts(closed), preset.CLOSED_COLUMNS, keep=[preset.RECORD_ID])
-    master = union_tagged({preset.ACTIVE: act, preset.CLOSED: clo})
-    return cleaning.impute_categories(master)
+    """Cleaned, allow-listed active and closed rows, tagged and imputed:
+    active columns in allow-list order, then closed-only columns, then the
+    lifecycle."""
+    act = _clean_master(active, preset.ACTIVE_COLUMNS, preset.ACTIVE)
+    clo = _clean_master(closed, preset.CLOSED_COLUMNS, preset.CLOSED)
+    master = act.unionByName(clo, allowMissingColumns=True)
+    order = [c for c in master.columns if c != preset.LIFECYCLE] + [preset.LIFECYCLE]
+    return master.select(*order)
 
 
 def tracking_enrichment(tracking: DataFrame, classify: bool = True, encoder=None,
                         k: int = preset.SEMANTIC_TOP_K) -> DataFrame:
-    """Tracking columns joined onto projects: accrual months parsed and, with
-    ``classify``, the problem category (else a null category)."""
-    trk = cleaning.select_present(cleaning.strip_artefacts(tracking), preset.TRACKING_COLUMNS)
-    trk = cleaning.parse_year_month(trk)
+    """Tracking columns joined onto projects, cleaned, with accrual months
+    parsed and, with ``classify``, the problem category (else null)."""
+    cols = [c for c in preset.TRACKING_COLUMNS if c in tracking.columns]
+    months = [c for c in preset.YEAR_MONTH_COLUMNS if c in cols]
+    exprs = [f"{T.clean_text_sql(T.quoted(c))} AS {T.quoted(c)}" for c in cols]
+    exprs += [f"{T.parse_year_month_sql(T.clean_text_sql(T.quoted(c)))} AS {T.quoted('FEC_' + c)}" for c in months]
+    trk = tracking.selectExpr(*exprs)
     if classify:
         return classify_hybrid(trk, "ULT_PROBLEMA", "CATEGORIA_PROBLEMA", k=k, encoder=encoder)
-    return trk.withColumn("CATEGORIA_PROBLEMA", F.lit(None).cast("string"))
+    return trk.selectExpr("*", "CAST(NULL AS STRING) AS CATEGORIA_PROBLEMA")
 
 
 def build_silver(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF, classify: bool = True, encoder=None,
@@ -60,30 +81,54 @@ def build_silver(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF, classify:
     """Silver: every active and closed row, cleaned, imputed, enriched with
     its tracking rows (k matches give k rows), typed.
 
+    Order of the typing steps: a missing physical progress is set to zero
+    where the project declares none (before numbers are read, so blank or
+    junk text stays unfilled); then dates are parsed and far-future years
+    nulled, and numbers read. All of it is one projection after the join.
+
     With ``classify=False`` the category is null; the star fact does not
     depend on it, so fact-only reports skip the encoder.
     """
     master = project_master(feeds.active, feeds.closed)
     trk = tracking_enrichment(feeds.tracking, classify, encoder, k)
-    silver = enrich_left(master, trk, preset.KEY)
-    silver = cleaning.coalesce_preferred(silver, "AVANCE_FISICO")
-    silver = cleaning.impute_declared_zero(silver)
-    silver = cleaning.parse_timestamps(silver, preset.SILVER_TIMESTAMPS)
-    silver = cleaning.null_future_dates(silver, preset.SILVER_TIMESTAMPS, as_of, future_years)
-    return cleaning.cast_numeric(silver, preset.SILVER_NUMBERS)
+    joined = enrich_left(master, trk, preset.KEY)
+    joined = cleaning.coalesce_preferred(joined, "AVANCE_FISICO")
+    limit = as_of.year + future_years
+    exprs = []
+    for c in joined.columns:
+        e = T.quoted(c)
+        if c == "AVANCE_FISICO" and "TIENE_AVAN_FISICO" in joined.columns:
+            e = f"CASE WHEN TIENE_AVAN_FISICO = 'NO' AND {e} IS NULL THEN '0.0' ELSE {e} END"
+        if c in preset.SILVER_TIMESTAMPS:
+            e = null_after_year_sql(T.parse_timestamp_sql(e), limit)
+        elif c in preset.SILVER_NUMBERS:
+            e = T.parse_number_sql(e)
+        exprs.append(f"{e} AS {T.quoted(c)}")
+    return joined.selectExpr(*exprs)
 
 
 def build_gold(silver: DataFrame, as_of: datetime = preset.DEFAULT_AS_OF) -> DataFrame:
-    """Gold: closed rows without progress taken as complete, progress capped
-    at 100, then gap, staleness, durations and quality flags."""
-    g = cleaning.impute_closed_complete(silver)
-    g = cleaning.cap_upper(g, preset.PROGRESS_COLUMNS)
-    g = metrics.progress_gap(g)
-    g = metrics.days_since_report(g, as_of=as_of)
-    g = metrics.days_to_start(g)
-    g = metrics.planned_days(g)
-    g = metrics.flag_missing_progress(g)
-    return metrics.flag_inconsistent_dates(g)
+    """Gold, in one projection: closed rows without physical progress taken
+    as complete, both progress values capped at 100 (nulls and negatives
+    kept), then gap, staleness, durations and quality flags."""
+    filled = (f"CASE WHEN {preset.LIFECYCLE} = {T.sql_string(preset.CLOSED)} AND AVANCE_FISICO IS NULL "
+              "THEN 100.0D ELSE AVANCE_FISICO END")
+
+    def cap(e: str) -> str:
+        return f"CASE WHEN {e} > 100.0D THEN 100.0D ELSE {e} END"
+
+    base = [f"{cap(filled)} AS AVANCE_FISICO" if c == "AVANCE_FISICO" else
+            f"{cap('AVANCE_EJECUCION')} AS AVANCE_EJECUCION" if c == "AVANCE_EJECUCION" else T.quoted(c)
+            for c in silver.columns]
+    as_of_sql = f"TIMESTAMP_NTZ '{as_of.strftime('%Y-%m-%d %H:%M:%S')}'"
+    return silver.selectExpr(*base).selectExpr(
+        "*",
+        "AVANCE_EJECUCION - AVANCE_FISICO AS BRECHA",
+        f"{whole_days_sql('ULT_FEC_DECLA_ESTIM', as_of_sql)} AS DIAS_SIN_REPORTE",
+        f"{whole_days_sql('FECHA_REGISTRO', 'FEC_INI_EJECUCION')} AS DIAS_ARRANQUE",
+        f"{whole_days_sql('FEC_INI_EJECUCION', 'FEC_FIN_EJECUCION')} AS DIAS_PLANIFICADOS",
+        "CAST(AVANCE_FISICO IS NULL AS TINYINT) AS FLAG_SIN_AVANCE_FISICO",
+        "CAST(FEC_FIN_EJECUCION <= FEC_INI_EJECUCION AS TINYINT) AS FLAG_FECHAS_INCONSISTENTES")
 
 
 def banded_gold(gold: DataFrame) -> DataFrame:
@@ -110,29 +155,34 @@ class StarSchema:
                 "dim_estructura": self.dim_structure, "dim_tiempo": self.dim_calendar}
 
 
-def build_star(banded: DataFrame, persist_dims: bool = True) -> StarSchema:
+def build_star(banded: DataFrame, scratch: str | None = None) -> StarSchema:
     """Dimensions from all banded gold rows, the fact from each project's
     first row in star order, surrogate keys by natural-key lookup.
 
-    The three entity dimensions are persisted and counted, then broadcast to
-    the fact lookups only under ``MAX_BROADCAST_DIM_ROWS``.
+    With ``scratch``, the three entity dimensions are written there and read
+    back (small tables; later lookups and reports reuse them without
+    recomputation), then broadcast to the fact lookups only when their
+    counted size is under ``MAX_BROADCAST_DIM_ROWS``.
     """
     loc, inst, struct = dim_location(banded), dim_institution(banded), dim_structure(banded)
-    if persist_dims:
-        loc, inst, struct = loc.persist(), inst.persist(), struct.persist()
+    if scratch:
+        loc = materialize(loc, scratch.rstrip("/") + "/dim_location")
+        inst = materialize(inst, scratch.rstrip("/") + "/dim_institution")
+        struct = materialize(struct, scratch.rstrip("/") + "/dim_structure")
+        looks = [bounded_broadcast(d, MAX_BROADCAST_DIM_ROWS) for d in (loc, inst, struct)]
+    else:
+        looks = [loc, inst, struct]
     first = first_in_star_order(banded)
-    fact = build_fact(first, bounded_broadcast(loc, MAX_BROADCAST_DIM_ROWS),
-                      bounded_broadcast(inst, MAX_BROADCAST_DIM_ROWS),
-                      bounded_broadcast(struct, MAX_BROADCAST_DIM_ROWS))
+    fact = build_fact(first, *looks)
     return StarSchema(fact=fact, dim_project=dim_project(first), dim_location=loc, dim_institution=inst,
                       dim_structure=struct, dim_calendar=dim_calendar(banded.sparkSession), first_rows=first)
 
 
 def publish_star(banded: DataFrame, scratch: str) -> tuple[StarSchema, DataFrame]:
-    """Build the star, materialise the fact, refuse a repeated fact key, and
-    report surrogate-key coverage. Returns the star (fact read back from
-    ``scratch``) and the coverage report; export is the caller's step."""
-    star = build_star(banded)
+    """Build the star under ``scratch``, materialise the fact, refuse a
+    repeated fact key, and report surrogate-key coverage. Returns the star
+    (fact read back) and the coverage report; export is the caller's step."""
+    star = build_star(banded, scratch)
     fact = materialize(star.fact, scratch.rstrip("/") + "/fact")
     assert_unique(fact, "SK_Proyecto")
     star.fact = fact
