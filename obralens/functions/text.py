@@ -58,8 +58,13 @@ def clean_text_sql(e: str) -> str:
     return f"btrim(replace({e}, '\"', ''), {WHITESPACE_SQL})"
 
 
+# A value made only of outer whitespace: the match fails at the first other
+# character, so the test is cheap for ordinary values.
+BLANK_PATTERN = "^[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "]*$"
+
+
 def is_blank_sql(e: str) -> str:
-    return f"(btrim({e}, {WHITESPACE_SQL}) = '')"
+    return f"({e} RLIKE {sql_string(BLANK_PATTERN)})"
 
 
 def parse_number_sql(e: str) -> str:
@@ -100,7 +105,7 @@ def is_blank(c: str | Column) -> Column:
     """True when the text is empty after stripping outer whitespace."""
     if isinstance(c, str):
         return F.expr(is_blank_sql(quoted(c)))
-    return F.btrim(c, F.lit(WHITESPACE)) == F.lit("")
+    return c.rlike(BLANK_PATTERN)
 
 
 def parse_number(c: str | Column) -> Column:

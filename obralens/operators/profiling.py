@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from obralens import preset
-from obralens.functions.text import is_blank, parse_number, parse_timestamp
+from obralens.functions.text import is_blank, parse_number, parse_timestamp, quoted
 
-# Ordered buckets used to locate exact quantile positions.
-QUANTILE_BUCKETS = 1024
+# Ordered buckets used to locate exact quantile positions, and the half-width
+# of the log scale they cover (ln of the largest double is about 709.8).
+QUANTILE_BUCKETS = 1 << 16
+LOG_SPAN = 710.0
 
 GROUP = ["table", "column_name"]
 
@@ -110,19 +112,18 @@ def value_at_positions(long: DataFrame, groups: Sequence[str], value: str, targe
     value at 0-based position ``pos`` of the group's sorted values.
 
     Values are counted per distinct value first (map-side combine, so a hot
-    value costs one row), then located through ordered buckets; only the
-    bucket holding a wanted position is ever sorted.
+    value costs one row). Distinct values fall into ordered buckets of equal
+    width on the monotone scale sign(v) * ln(1 + |v|), which spans every
+    double in [-710, 710]; bucket totals give each bucket's first position,
+    and only the bucket holding a wanted position is ever sorted.
     """
     groups = list(groups)
-    v = F.col(value)
+    q = quoted(value)
     counts = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
-    t = F.signum(v) * F.log1p(F.abs(v))
-    ranges = counts.groupBy(*groups).agg(F.min(t).alias("__tmin"), F.max(t).alias("__tmax"))
-    span = F.col("__tmax") - F.col("__tmin")
-    bucket = F.when(span > 0, F.least(F.floor((t - F.col("__tmin")) / span * buckets), F.lit(buckets - 1))
-                    ).otherwise(F.lit(0)).cast("int")
-    # One row per group, bounded by the number of profiled columns.
-    cb = counts.join(F.broadcast(ranges), groups).withColumn("__b", bucket).drop("__tmin", "__tmax")
+    scale = buckets / (2 * LOG_SPAN)
+    bucket = (f"CAST(least(greatest(floor((signum({q}) * ln(1D + abs({q})) + {LOG_SPAN}D) * {scale!r}D), 0), "
+              f"{buckets - 1}) AS INT)")
+    cb = counts.selectExpr("*", f"{bucket} AS __b")
     btot = cb.groupBy(*groups, "__b").agg(F.sum("__c").alias("__bc"))
     # At most `buckets` rows per group in this window.
     w = Window.partitionBy(*groups).orderBy("__b")
@@ -164,7 +165,8 @@ def exact_quartiles(long: DataFrame, groups: Sequence[str] = GROUP, value: str =
     return out
 
 
-def _fence_counts(long: DataFrame, quart: DataFrame, k: float) -> DataFrame:
+def fence_counts(long: DataFrame, quart: DataFrame, k: float = 1.5) -> DataFrame:
+    """Tukey fences from given quartiles and the exact count outside them."""
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumns({"lo": F.col("q1") - F.lit(k) * iqr, "hi": F.col("q3") + F.lit(k) * iqr})
     v = F.col("value")
@@ -179,7 +181,7 @@ def _fence_counts(long: DataFrame, quart: DataFrame, k: float) -> DataFrame:
 
 def iqr_outliers(long: DataFrame, k: float = 1.5) -> DataFrame:
     """Exact Tukey fences per column and the count of values strictly outside."""
-    return _fence_counts(long, exact_quartiles(long), k)
+    return fence_counts(long, exact_quartiles(long), k)
 
 
 def iqr_outliers_approx(long: DataFrame, k: float = 1.5, accuracy: int = 10000) -> DataFrame:
@@ -189,7 +191,7 @@ def iqr_outliers_approx(long: DataFrame, k: float = 1.5, accuracy: int = 10000)
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("qs"))
     quart = q.select(*GROUP, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))
-    return _fence_counts(long, quart, k)
+    return fence_counts(long, quart, k)
 
 
 def range_violations(long: DataFrame, bounded: Sequence[str] = preset.PROGRESS_COLUMNS,
@@ -203,10 +205,11 @@ def range_violations(long: DataFrame, bounded: Sequence[str] = preset.PROGRESS_C
                          .cast("long").alias("n_above_100"))
 
 
-def box_summary(long: DataFrame, k: float = 1.5) -> DataFrame:
+def box_summary(long: DataFrame, k: float = 1.5, quartiles: DataFrame | None = None) -> DataFrame:
     """Quartiles, median, whisker ends (extreme values inside the fences),
-    minimum and maximum per column."""
-    quart = exact_quartiles(long, with_median=True)
+    minimum and maximum per column. ``quartiles`` may pass an already
+    computed ``exact_quartiles(long, with_median=True)``."""
+    quart = quartiles if quartiles is not None else exact_quartiles(long, with_median=True)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumns({"lo": F.col("q1") - F.lit(k) * iqr, "hi": F.col("q3") + F.lit(k) * iqr})
     v = F.col("value")

@@ -92,24 +92,25 @@ def staleness_histogram(gold: DataFrame, bins: int = 80, clip: float = 1000.0, c
 
 
 def progress_sample(gold: DataFrame, n: int = 15000, seed: int = 42,
-                    cols: Sequence[str] = ("src_line", "LIFECYCLE", "AVANCE_FISICO", "AVANCE_EJECUCION")
-                    ) -> DataFrame:
+                    cols: Sequence[str] = ("src_line", "LIFECYCLE", "AVANCE_FISICO", "AVANCE_EJECUCION"),
+                    key: Sequence[str] = ("CODIGO_UNICO",)) -> DataFrame:
     """Repeatable sample without replacement of up to n rows having both
     progress values: the n rows with the smallest seeded hash of their
-    content (exact repeats are separate rows and separate draws).
+    identifying columns (exact repeats are separate rows and separate draws).
 
     The hash is uniform, so a cut-off on it first keeps a little over n rows
     in expectation; only those reach the final ordered top-n, which then
     merges about n rows instead of n per partition. The cut-off is widened
-    until it provably holds n rows. Runs count actions, so pass a
-    materialised input.
+    until it provably holds n rows. The hash covers only the sampled and key
+    columns, so a filter on it stays small when pushed into the input plan.
     """
-    eligible = gold.where(F.col("AVANCE_FISICO").isNotNull() & F.col("AVANCE_EJECUCION").isNotNull())
+    use = [c for c in [*key, *cols] if c in gold.columns]
+    eligible = gold.where(F.col("AVANCE_FISICO").isNotNull() & F.col("AVANCE_EJECUCION").isNotNull()).select(*use)
     # Uniform in [0, 1): the top 53 bits of a seeded 64-bit hash.
-    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in eligible.columns]), 11) / float(2 ** 53)
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in use]), 11) / float(2 ** 53)
     hashed = eligible.withColumn("__u", u)
     total = eligible.count()
-    order = [F.col("__u"), *[F.asc_nulls_first(c) for c in eligible.columns]]
+    order = [F.col("__u"), *[F.asc_nulls_first(c) for c in use]]
     if total <= n:
         return hashed.select(*cols)
     frac = min(1.0, (n + 6 * n ** 0.5 + 100) / total)

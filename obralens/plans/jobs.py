@@ -219,7 +219,8 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def preliminary_profile(spark: SparkSession, folder: str) -> DataFrame:
     """All raw-feed profile tables stacked as (report, row_key, metric, value)."""
-    return as_long(profile_frames_all(read_feeds(spark, folder), AS_OF))
+    scratch = new_run_dir(spark, "profile")
+    return as_long(profile_frames_all(read_feeds(spark, folder), AS_OF, scratch))
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +246,7 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "star")
     gold = _materialized_gold(spark, folder, True, run)
     star, _ = medallion.publish_star(medallion.banded_gold(gold), os.path.join(run, "star"))
-    csv_files.export_csv(star.tables(), os.path.join(run, "csv"))
+    csv_files.export_csv(star.tables(), os.path.join(run, "csv"), verify=False)
     return star.fact
 
 
@@ -257,8 +258,16 @@ def resume_from_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_overspend_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Sectors whose projects spend furthest ahead of physical progress."""
-    return reports.top_sectors_by_mean_gap(_star_with_names(_star(spark, folder)))
+    """Sectors whose projects spend furthest ahead of physical progress.
+
+    One plan from the feeds: each project's first gold row, then the ranking.
+    SECTOR is part of the institution dimension's natural key, so the sector
+    reached through SK_Institucion is always the project's own; the
+    dimensions are not needed here.
+    """
+    gold = _gold(spark, folder, False)
+    projects = relational.first_in_star_order(medallion.banded_gold(gold))
+    return reports.top_sectors_by_mean_gap(projects.select("SECTOR", "BRECHA"))
 
 
 # --- derived metrics ---------------------------------------------------------
@@ -385,7 +394,8 @@ def pair_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_frames_all(read_feeds(spark, folder), AS_OF)["cleaning_plan"]
+    scratch = new_run_dir(spark, "profile")
+    return profile_frames_all(read_feeds(spark, folder), AS_OF, scratch)["cleaning_plan"]
 
 
 # --- star schema --------------------------------------------------------------

@@ -6,6 +6,7 @@ Each returns named small result frames; ``as_long`` stacks them into one
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -18,6 +19,7 @@ from obralens.functions.text import clean_text
 from obralens.operators import profiling, reports
 from obralens.operators.relational import key_overlap
 from obralens.sources.feeds import Feeds
+from obralens.sources.layers import materialize
 
 
 def profile_frames(feeds: Feeds) -> dict[str, tuple[DataFrame, list[str]]]:
@@ -40,23 +42,34 @@ def cleaned_keys(feeds: Feeds) -> dict[str, DataFrame]:
             for name, df in feeds.by_report_name().items()}
 
 
-def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF,
+                        scratch: str | None = None) -> dict[str, DataFrame]:
     """Shapes, missingness, key overlap, outliers, range and date audits,
-    distributions and the findings list of the three raw feeds."""
+    distributions and the findings list of the three raw feeds.
+
+    The exact quartiles are computed once and shared by the outlier counts
+    and the box-plot numbers; the findings table is derived from the other
+    result frames. With ``scratch``, the shared results are written there
+    first so that no report recomputes them."""
     long = profiling.numeric_long(profile_frames(feeds))
-    missing = profiling.missing_profile(stored_with_numbers(feeds))
-    overlap = key_overlap(cleaned_keys(feeds))
-    outliers = profiling.iqr_outliers(long)
-    ranges = profiling.range_violations(long)
-    future = profiling.future_date_audit(feeds.active, as_of=as_of)
-    order = profiling.date_order_audit(feeds.active)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return materialize(df, os.path.join(scratch, name)) if scratch else df
+
+    quart = keep("quartiles", profiling.exact_quartiles(long, with_median=True))
+    missing = keep("missing_profile", profiling.missing_profile(stored_with_numbers(feeds)))
+    overlap = keep("key_overlap", key_overlap(cleaned_keys(feeds)))
+    outliers = keep("iqr_outliers", profiling.fence_counts(long, quart))
+    ranges = keep("range_violations", profiling.range_violations(long))
+    future = keep("future_date_audit", profiling.future_date_audit(feeds.active, as_of=as_of))
+    order = keep("date_order_audit", profiling.date_order_audit(feeds.active))
     return {
         "table_shapes": profiling.table_shapes(feeds.by_report_name()),
         "missing_profile": missing,
         "key_overlap": overlap,
         "iqr_outliers": outliers,
         "range_violations": ranges,
-        "box_summary": profiling.box_summary(long),
+        "box_summary": profiling.box_summary(long, quartiles=quart),
         "histogram": profiling.histogram(long),
         "yearly_counts": profiling.yearly_counts(feeds.active),
         "future_date_audit": future,
@@ -68,6 +81,7 @@ def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF) ->
     }
 
 
+
 def gold_report(gold: DataFrame, sample_size: int = 15000, seed: int = 42) -> dict[str, DataFrame]:
     """Problem-category shares, gap histogram and sector medians, staleness
     shares and histogram, and the progress scatter sample."""

@@ -15,7 +15,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,22 @@ def write_layer(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_layers(tables: Mapping[str, DataFrame], parallel: int = 4) -> None:
+    """Replace several independent tables (path -> frame) at once.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler overlap small jobs instead of running them one by one.
+    """
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        for path, df in items:
+            write_layer(df, path)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for fut in [pool.submit(write_layer, df, path) for path, df in items]:
+            fut.result()
+
+
 def read_layer(spark: SparkSession, path: str, numeric_cols: Sequence[str] = ()) -> DataFrame:
     """Read a committed layer, converting the listed columns that exist from
     raw text to doubles (plain decimal numbers only, otherwise null)."""

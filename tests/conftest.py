@@ -14,8 +14,12 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("obralens-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.driver.memory", "6g")
+               .config("spark.driver.memory", "10g")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.ui.retainedExecutions", "20")
+               .config("spark.ui.retainedJobs", "50")
+               .config("spark.ui.retainedStages", "50")
+               .config("spark.ui.retainedTasks", "2000")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
