@@ -76,6 +76,18 @@ def tracking_enrichment(tracking: DataFrame, classify: bool = True, encoder=None
     return trk.selectExpr("*", "CAST(NULL AS STRING) AS CATEGORIA_PROBLEMA")
 
 
+def allow_wide_plans(spark) -> None:
+    """Turn off constraint propagation for the session.
+
+    Silver and gold are one wide projection of derived columns. Catalyst's
+    constraint propagation enumerates alias combinations of such projections
+    and, with a filter placed above a per-project pick, grows without bound
+    in the optimizer (the driver runs out of heap before any task starts).
+    Explicit filters are still pushed down; only inferred ones are skipped.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def build_silver(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF, classify: bool = True, encoder=None,
                  k: int = preset.SEMANTIC_TOP_K, future_years: int = 10) -> DataFrame:
     """Silver: every active and closed row, cleaned, imputed, enriched with
@@ -89,6 +101,7 @@ def build_silver(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF, classify:
     With ``classify=False`` the category is null; the star fact does not
     depend on it, so fact-only reports skip the encoder.
     """
+    allow_wide_plans(feeds.active.sparkSession)
     master = project_master(feeds.active, feeds.closed)
     trk = tracking_enrichment(feeds.tracking, classify, encoder, k)
     joined = enrich_left(master, trk, preset.KEY)
