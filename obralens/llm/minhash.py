@@ -28,9 +28,10 @@ from obralens.llm.steps import free_shuffles
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
-#: 24 bands of 4 coordinates miss a pair of similarity 0.75 once in 9,000, and
-#: one of 0.8 once in 300,000.
-BANDS, ROWS = 24, 4
+#: 50 bands of 7 coordinates miss a pair of similarity 0.75 once in 1,300, and
+#: one of 0.8 once in 130,000. Texts of similarity 0.4 that only share a common
+#: passage rarely meet (0.2 % a band).
+BANDS, ROWS = 50, 7
 
 #: Documents compared with one pivot in one task.
 PER_TASK = 20_000
@@ -102,40 +103,55 @@ def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return ordered.select("pivot", "doc", "text").mapInArrow(_compare, "pivot long, doc long, both long, either long")
 
 
-def find_links(members: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
-    """Links (a, b) between ``members`` (bucket, doc, n) of similarity
-    ``percent`` or more: enough of them to join all that are linked."""
+def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
+    """``node`` and ``component`` of all ``members`` (bucket, doc, n) that are
+    linked: similar by ``percent`` or more, directly or through others.
+
+    Every round compares the members of each bucket with a pivot of the group
+    that has the fewest there, and joins the groups that turn out linked. A
+    bucket is settled once its members are one group or no pair is open.
+    """
     spark = members.sparkSession
     limit = 1 - percent / 100
+    similar = F.coalesce(F.lit(100) * F.col("both") >= F.lit(percent) * F.col("either"), F.lit(False))
     known = spark.createDataFrame([], "pivot long, doc long, both long, either long")
+    groups = spark.createDataFrame([], "node long, component long")
     turn = 0
     while True:
         turn += 1
         pivots_each = 1 if turn <= SINGLE_PIVOTS else 4 ** (turn - SINGLE_PIVOTS)
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc"))
-        pivots = (members.withColumn("rank", rank).where(F.col("rank") <= pivots_each)
-                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n")))
-        tried = members.join(pivots, "bucket").where("doc > pivot")
-        tried = materialize(tried, f"{run_dir}/tried-{turn}")
-        if tried.isEmpty():
-            return known.where(f"100 * both >= {percent} * either").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
+        grouped = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", "n", F.coalesce("component", "doc").alias("group"))
+        open_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("bucket")
+        with free_shuffles(spark):
+            members = materialize(grouped.join(open_buckets, "bucket"), f"{run_dir}/members-{turn}")
+        if members.isEmpty():
+            return groups
+        fewest = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "doc"))
+        pivots = (members.join(fewest, ["bucket", "group"]).withColumn("rank", rank).where(F.col("rank") <= pivots_each)
+                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")))
+        pivots = materialize(pivots, f"{run_dir}/pivots-{turn}")
         # sets of very different sizes can't be similar enough
         sizes_fit = F.lit(100) * F.least("n", "pivot_n") >= F.lit(percent) * F.greatest("n", "pivot_n")
+        tried = members.join(pivots, "bucket").where("group != pivot_group")
         pairs = tried.where(sizes_fit).select("pivot", "doc").distinct().join(known, ["pivot", "doc"], "left_anti")
         with free_shuffles(spark):
             new = materialize(_similarities(materialize(pairs, f"{run_dir}/pairs-{turn}"), texts), f"{run_dir}/similarities-{turn}")
         known = known.unionByName(new)
+        groups = components(known.where(similar).select(F.col("pivot").alias("a"), F.col("doc").alias("b")), f"{run_dir}/groups-{turn}")
 
-        least_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        apart = (tried.join(known, ["pivot", "doc"], "left")
-                 .withColumn("apart", F.coalesce(1 - F.col("both") / F.col("either"), least_apart))
-                 .withColumn("linked", F.coalesce(F.lit(100) * F.col("both") >= F.lit(percent) * F.col("either"), F.lit(False))))
+        rest = members.join(pivots.select("bucket", F.col("pivot").alias("doc")), ["bucket", "doc"], "left_anti")
         if pivots_each == 1:
-            nearest = apart.where("not linked").groupBy("bucket").agg(F.min("apart").alias("nearest"))
-            open_rows = apart.join(nearest, "bucket").where(~F.col("linked") | (F.col("nearest") <= F.col("apart") + limit + 1e-9))
-        else:
-            open_rows = apart.join(tried.select("bucket", F.col("pivot").alias("doc")).distinct(), ["bucket", "doc"], "left_anti")
-        members = open_rows.select("bucket", "doc", "n").distinct()
+            least_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
+            apart = (tried.join(known, ["pivot", "doc"], "left").withColumn("linked", similar)
+                     .withColumn("apart", F.coalesce(1 - F.col("both") / F.col("either"), least_apart)))
+            others = apart.groupBy("bucket").agg(F.min(F.when(~F.col("linked"), F.col("apart"))).alias("nearest"))
+            settled = (apart.where("linked").join(others, "bucket")
+                       .where(F.col("nearest").isNull() | (F.col("nearest") > F.col("apart") + limit + 1e-9)).select("bucket", "doc"))
+            # members of the pivot's own group weren't compared with it, so nothing is settled against them
+            alone = pivots.join(members.groupBy("bucket", F.col("group").alias("pivot_group")).agg(F.count("*").alias("size")), ["bucket", "pivot_group"]).where("size = 1")
+            rest = rest.join(settled.join(alone.select("bucket"), "bucket"), ["bucket", "doc"], "left_anti")
+        members = rest.select("bucket", "doc", "n")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -161,7 +177,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         members = materialize(members.join(shared, "bucket"), f"{run_dir}/members")
         involved = materialize(members.select("doc").distinct(), f"{run_dir}/involved")
         texts = materialize(rows.withColumnRenamed("doc_id", "doc").join(involved, "doc").dropDuplicates(["doc"]), f"{run_dir}/texts")
-    linked = components(find_links(members, texts, percent, run_dir), run_dir)
+    linked = link_members(members, texts, percent, run_dir)
     groups = sets.select("fingerprint", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select(
         "fingerprint", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")
