@@ -29,10 +29,10 @@ WHITESPACE = (
 )
 
 # Optional sign, digits with an optional fraction or a leading point, and an
-# optional exponent. Thousands separators, currency, NaN and Infinity fail.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-YEAR_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+# optional exponent, up to the very end of the text. Thousands separators, currency, NaN and Infinity fail.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+YEAR_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def sql_string(value: str) -> str:

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -25,8 +25,6 @@ from obralens.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-# Upper bound on anchors held as literals in the similarity expression.
-MAX_ANCHORS = 1024
 
 
 class HashedNgramEncoder:
@@ -116,14 +114,33 @@ def embed_texts(df: DataFrame, text: str, encoder=None, out: str = "embedding")
     return df.withColumn(out, embedding_udf(encoder)(F.col(text)))
 
 
-def _array_literal(values: Sequence[float]) -> Column:
-    """One array<double> literal node (not one node per element)."""
-    return F.expr("array(" + ", ".join(repr(float(x)) + "D" for x in values) + ")")
-
-
-def _dot(vec: Column, anchor: Sequence[float]) -> Column:
-    return F.aggregate(F.zip_with(vec, _array_literal(anchor), lambda a, b: a * b), F.lit(0.0),
-                       lambda acc, x: acc + x)
+def nearest_anchor_udf(anchors: Sequence[tuple[str, Sequence[float]]]):
+    """Arrow-batched UDF from a vector column to (label, similarity)."""
+    labels = np.array([str(label) for label, _ in anchors], dtype=object)
+    matrix = np.array([a for _, a in anchors], dtype=np.float64)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    @F.pandas_udf("label string, similarity double")
+    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for vectors in batches:
+            out = pd.DataFrame({"label": pd.Series(None, vectors.index, object), "similarity": pd.Series(np.nan, vectors.index, float)})
+            rows = [i for i, v in enumerate(vectors) if v is not None and len(v) == matrix.shape[1]]
+            if rows:
+                values = np.array([np.asarray(vectors.iloc[i], dtype=np.float64) for i in rows])
+                norms = np.linalg.norm(values, axis=1)
+                valid = np.isfinite(norms) & (norms > 0)
+                rows, values = np.array(rows)[valid], values[valid] / norms[valid, None]
+                similar = np.nan_to_num(values @ matrix.T, nan=-np.inf)
+                best = similar.max(axis=1, initial=-np.inf)
+                # equal up to rounding: the earlier anchor
+                first = (similar >= best[:, None] - 1e-14).argmax(axis=1)
+                found = np.isfinite(best)
+                out.iloc[rows[found], 0] = labels[first[found]]
+                out.iloc[rows[found], 1] = best[found]
+            yield out
+
+    return nearest
 
 
 def nearest_anchor(df: DataFrame, vec: str, anchors: Sequence[tuple[str, Sequence[float]]],
@@ -131,32 +148,19 @@ def nearest_anchor(df: DataFrame, vec: str, anchors: Sequence[tuple[str, Sequenc
                    min_similarity: float | None = None) -> DataFrame:
     """Label of the most cosine-similar anchor; ties go to the earlier anchor.
 
-    ``anchors`` is a bounded list of (label, vector), held as literals so the
-    comparison needs no join. A null vector, an all-zero vector, a vector
-    with a null element or of another length gets null label and similarity.
-    With ``min_similarity``, weaker matches get a null label.
+    ``anchors`` holds one (label, vector) per category, all of one length, and
+    travels with the tasks as a matrix. A null vector, an all-zero vector, a
+    vector with a null element or of another length gets null label and
+    similarity. With ``min_similarity``, weaker matches get a null label.
     """
     if not anchors:
-        raise ValueError("nearest_anchor needs at least one anchor")
-    if len(anchors) > MAX_ANCHORS:
-        raise ValueError(f"{len(anchors)} anchors exceed the bound of {MAX_ANCHORS}")
-    dim = len(anchors[0][1])
-    v = F.transform(F.col(vec), lambda x: x.cast("double"))
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    valid = (F.col(vec).isNotNull() & (F.size(F.col(vec)) == F.lit(dim))
-             & ~F.exists(F.col(vec), lambda x: x.isNull()) & (norm > F.lit(0.0)))
-    scored = []
-    for i, (label, a) in enumerate(anchors):
-        a = [float(x) for x in a]
-        an = float(np.linalg.norm(np.asarray(a, dtype=np.float64)))
-        sim = _dot(v, a) / (norm * F.lit(an)) if an > 0 else F.lit(None).cast("double")
-        scored.append(F.struct(sim.alias("s"), F.lit(-i).alias("o"), F.lit(None if label is None else str(label)).cast("string").alias("l")))
-    best = F.array_max(F.array(*scored))
-    out = df.withColumn("__best", F.when(valid, best))
-    label = F.col("__best.l")
+        return df.withColumn(label_out, F.lit(None).cast("string")).withColumn(sim_out, F.lit(None).cast("double"))
+    found = df.withColumn("__best", nearest_anchor_udf(anchors)(F.col(vec)))
+    similarity = F.when(F.col("__best.label").isNotNull(), F.col("__best.similarity"))
+    label = F.col("__best.label")
     if min_similarity is not None:
-        label = F.when(F.col("__best.s") >= F.lit(min_similarity), label)
-    return out.withColumn(label_out, label).withColumn(sim_out, F.col("__best.s")).drop("__best")
+        label = F.when(similarity >= F.lit(min_similarity), label)
+    return found.withColumn(label_out, label).withColumn(sim_out, similarity).drop("__best")
 
 
 def anchor_vectors(anchors: Sequence[tuple[str, str]], encoder) -> list[tuple[str, list[float]]]:

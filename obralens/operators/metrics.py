@@ -24,7 +24,7 @@ def days_since_report(df: DataFrame, col: str = "ULT_FEC_DECLA_ESTIM", as_of: da
                       out: str = "DIAS_SIN_REPORTE") -> DataFrame:
     """Whole days from the last declaration to ``as_of``; negative when the
     declaration is dated later."""
-    return df.withColumn(out, whole_days(F.col(col), F.lit(as_of).cast("timestamp_ntz")))
+    return df.withColumn(out, whole_days(F.col(col), F.expr(f"TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S}'")))
 
 
 def days_to_start(df: DataFrame, registered: str = "FECHA_REGISTRO", start: str = "FEC_INI_EJECUCION",

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,15 +94,16 @@ def missing_tier(pct: Column) -> Column:
             .when(pct < 50, F.lit("<50")).otherwise(F.lit(">=50")))
 
 
-def missing_profile(frames: Mapping[str, DataFrame], top: int = 25) -> DataFrame:
-    """Share of missing values per column, the ``top`` worst per table (ties
+def missing_profile(frames: Mapping[str, DataFrame], top: int | None = 25) -> DataFrame:
+    """Share of missing values per column, the ``top`` worst per table (or all; ties
     by column position), ranked, with a tier: '0', '<20', '<50', '>=50'."""
     counts = missing_counts(frames)
     pct = (F.try_divide(F.col("n_missing"), F.col("n_rows")) * 100.0)
     scored = counts.withColumn("pct_missing", F.coalesce(pct, F.lit(0.0)))
     # One row per column: the window partition is bounded by the column count.
     w = Window.partitionBy("table").orderBy(F.desc("pct_missing"), F.asc("position"))
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("long"))
+    ranked = ranked if top is None else ranked.where(F.col("rank") <= top)
     return ranked.select("table", "column_name", "pct_missing",
                          missing_tier(F.col("pct_missing")).alias("tier"), "rank")
 
@@ -310,62 +312,49 @@ def pair_frequencies(df: DataFrame, a: str, b: str) -> DataFrame:
         a, b, F.col("n").cast("long").alias("n"), (F.col("n") / total * 100.0).alias("pct"))
 
 
-# Strategy recorded for each kind of finding, in the feeds' language.
-STRATEGY_NO_ACTION = "Sin acción"
-STRATEGY_KEEP_NULL = "Conservar nulo"
-STRATEGY_FLAG_COLUMN = "Marcar columna, sin imputación"
-STRATEGY_SPARSE = "Estructuralmente disperso, solo marcar"
-STRATEGY_CAP = "Limitar a 100"
-STRATEGY_KEEP_MONEY = "Conservar (proyectos de alto valor)"
-STRATEGY_KEEP_DEFAULT = "Conservar por defecto"
-STRATEGY_BRIDGE = "Usar F12B como puente"
-STRATEGY_NULL_FUTURE = "Anular en Silver"
-STRATEGY_FLAG_DATES = "Marcar como INCONSISTENTE en Gold"
-STRATEGY_PARSE_DATES = "Parsear a datetime / Extraer año"
+# What to do about a finding, by what was measured: (measure, affected percent
+# from which the advice holds, advice). The last one that holds is taken.
+ADVICE = (
+    ("missing", 0, "leave null"),
+    ("missing", 5, "leave null and report the gap beside every average"),
+    ("missing", 60, "don't analyse alone; look for another source"),
+    ("far from the middle half", 0, "keep; prefer medians to means"),
+    ("far from the middle half", 10, "keep; analyse on a logarithmic scale"),
+    ("negative", 0, "check the sign with the source; leave out of totals"),
+    ("above 100 percent", 0, "cap at 100"),
+    ("years ahead", 0, "set to null"),
+    ("end not after start", 0, "flag the project; leave out of durations"),
+    ("codes in both lists", 0, "keep the active entry"),
+)
 
 
 def cleaning_plan(missing: DataFrame, outliers: DataFrame, ranges: DataFrame, overlap: DataFrame,
-                  future: DataFrame, order: DataFrame, active_name: str = preset.FEED_ACTIVE,
-                  overlap_set: str = "detalle_cierre", min_shared: int = 10) -> DataFrame:
-    """Findings table (dataset, variable, issue, strategy) derived from the
-    audit results; every input is already a small result frame."""
-    pct = F.col("pct_missing")
-    miss = missing.select(
-        F.col("table").alias("dataset"), F.col("column_name").alias("variable"),
-        F.when(pct == 0, F.lit("0% faltante")).otherwise(F.format_string("%.1f%% faltante", pct)).alias("issue"),
-        F.when(pct == 0, F.lit(STRATEGY_NO_ACTION)).when(pct < 20, F.lit(STRATEGY_KEEP_NULL))
-        .when(pct < 50, F.lit(STRATEGY_FLAG_COLUMN)).otherwise(F.lit(STRATEGY_SPARSE)).alias("strategy"),
-        F.lit(1).alias("__section"), F.col("rank").alias("__pos"))
-    o = outliers.join(ranges, GROUP)
-    name = F.col("column_name")
-    outl = o.select(
-        F.col("table").alias("dataset"), name.alias("variable"),
-        F.when(name.isin(*preset.PROGRESS_COLUMNS),
-               F.format_string("%.1f%% atípicos, %d valores >100", F.col("pct_out"), F.col("n_above_100")))
-        .when(name.isin(*preset.MONEY_COLUMNS), F.format_string("%.1f%% atípicos", F.col("pct_out")))
-        .otherwise(F.format_string("%.1f%% atípicos, %d negativos", F.col("pct_out"), F.col("n_negative")))
-        .alias("issue"),
-        F.when(name.isin(*preset.PROGRESS_COLUMNS), F.lit(STRATEGY_CAP))
-        .when(name.isin(*preset.MONEY_COLUMNS), F.lit(STRATEGY_KEEP_MONEY))
-        .otherwise(F.lit(STRATEGY_KEEP_DEFAULT)).alias("strategy"),
-        F.lit(2).alias("__section"), F.lit(0).cast("long").alias("__pos"))
-    shared = overlap.where((F.col("set_name") == F.lit(overlap_set)) & (F.col("n_keys") < min_shared)).select(
-        F.lit("Auditoría Join").alias("dataset"), F.lit("Detalle/Cierre").alias("variable"),
-        F.lit(f"Proyectos compartidos < {min_shared}").alias("issue"), F.lit(STRATEGY_BRIDGE).alias("strategy"),
-        F.lit(3).alias("__section"), F.lit(0).cast("long").alias("__pos"))
-    fut = future.where(F.col("n_future") > 0).select(
-        F.lit(active_name).alias("dataset"), F.col("column_name").alias("variable"),
-        F.format_string("%d fechas futuras extremas", F.col("n_future")).alias("issue"),
-        F.lit(STRATEGY_NULL_FUTURE).alias("strategy"), F.lit(4).alias("__section"),
-        F.lit(0).cast("long").alias("__pos"))
-    bad = order.where(F.col("n_bad") > 0).select(
-        F.lit(active_name).alias("dataset"), F.lit("Fechas").alias("variable"),
-        F.format_string("%d proyectos con Inicio >= Fin", F.col("n_bad")).alias("issue"),
-        F.lit(STRATEGY_FLAG_DATES).alias("strategy"), F.lit(5).alias("__section"),
-        F.lit(0).cast("long").alias("__pos"))
-    fmt = order.select(
-        F.lit("Temporal").alias("dataset"), F.lit("Fechas").alias("variable"),
-        F.lit("Múltiples formatos / YYYYMM").alias("issue"), F.lit(STRATEGY_PARSE_DATES).alias("strategy"),
-        F.lit(6).alias("__section"), F.lit(0).cast("long").alias("__pos"))
-    allrows = miss.unionByName(outl).unionByName(shared).unionByName(fut).unionByName(bad).unionByName(fmt)
-    return allrows.orderBy("__section", "dataset", "__pos", "variable").drop("__section", "__pos")
+                  future: DataFrame, order: DataFrame, active_name: str = preset.FEED_ACTIVE) -> DataFrame:
+    """What the audits found, worst first: ``dataset``, ``variable``, ``issue``
+    (the measure), ``affected_pct`` (null where only a count is known),
+    ``affected_rows`` (null where only a share is known), ``severity`` and
+    ``strategy``. Measures that affect nothing aren't findings."""
+    none = F.lit(None).cast("double")
+
+    def found(df: DataFrame, dataset: Column, variable: Column, issue: str, share: Column, rows: Column) -> DataFrame:
+        return df.select(dataset.alias("dataset"), variable.alias("variable"), F.lit(issue).alias("issue"),
+                         share.cast("double").alias("affected_pct"), rows.cast("long").alias("affected_rows"))
+
+    table, column, active = F.col("table"), F.col("column_name"), F.lit(active_name)
+    progress = ranges.where(column.isin(*preset.PROGRESS_COLUMNS))
+    findings = [
+        found(missing, table, column, "missing", F.col("pct_missing"), none),
+        found(outliers, table, column, "far from the middle half", F.col("pct_out"), none),
+        found(ranges, table, column, "negative", none, F.col("n_negative")),
+        found(progress, table, column, "above 100 percent", none, F.col("n_above_100")),
+        found(future, active, column, "years ahead", none, F.col("n_future")),
+        found(order, active, F.lit("FEC_FIN_EJECUCION"), "end not after start", none, F.col("n_bad")),
+        found(overlap.where("set_name = 'detalle_cierre'"), active, F.lit(preset.KEY), "codes in both lists", none, F.col("n_keys")),
+    ]
+    rows = reduce(DataFrame.unionAll, findings).where("affected_pct > 0 or affected_rows > 0")
+    share, advice = F.coalesce("affected_pct", F.lit(0.0)), F.lit(None).cast("string")
+    for issue, least, text in ADVICE:
+        advice = F.when((F.col("issue") == issue) & (share >= least), F.lit(text)).otherwise(advice)
+    severity = F.when(share >= 50, "high").when((share >= 5) | F.col("affected_pct").isNull(), "medium").otherwise("low")
+    return (rows.withColumn("severity", severity).withColumn("strategy", advice)
+            .orderBy(F.desc_nulls_last("affected_pct"), F.desc_nulls_last("affected_rows"), "dataset", "variable"))

@@ -153,15 +153,6 @@ def first_in_star_order(df: DataFrame, key: str = preset.KEY, lifecycle: str = p
     return out.selectExpr(*picked)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven <= ``max_rows``;
-    otherwise leave the join strategy to the optimizer (sort-merge or AQE).
-
-    Counts the frame, so callers should pass a persisted or cheap frame.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def lookup_keys(df: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
     """Attach surrogate keys by left lookups on natural keys.
 

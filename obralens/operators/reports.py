@@ -97,27 +97,11 @@ def progress_sample(gold: DataFrame, n: int = 15000, seed: int = 42,
     """Repeatable sample without replacement of up to n rows having both
     progress values: the n rows with the smallest seeded hash of their
     identifying columns (exact repeats are separate rows and separate draws).
-
-    The hash is uniform, so a cut-off on it first keeps a little over n rows
-    in expectation; only those reach the final ordered top-n, which then
-    merges about n rows instead of n per partition. The cut-off is widened
-    until it provably holds n rows. The hash covers only the sampled and key
-    columns, so a filter on it stays small when pushed into the input plan.
-    """
+    Each partition keeps its n first rows before they are merged."""
     use = [c for c in [*key, *cols] if c in gold.columns]
     eligible = gold.where(F.col("AVANCE_FISICO").isNotNull() & F.col("AVANCE_EJECUCION").isNotNull()).select(*use)
-    # Uniform in [0, 1): the top 53 bits of a seeded 64-bit hash.
-    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in use]), 11) / float(2 ** 53)
-    hashed = eligible.withColumn("__u", u)
-    total = eligible.count()
-    order = [F.col("__u"), *[F.asc_nulls_first(c) for c in use]]
-    if total <= n:
-        return hashed.select(*cols)
-    frac = min(1.0, (n + 6 * n ** 0.5 + 100) / total)
-    while frac < 1.0 and hashed.where(F.col("__u") < frac).count() < n:
-        frac = min(1.0, frac * 1.5)
-    kept = hashed.where(F.col("__u") < frac) if frac < 1.0 else hashed
-    return kept.orderBy(*order).limit(n).select(*cols)
+    drawn = F.xxhash64(F.lit(seed), *[F.col(c) for c in use])
+    return eligible.orderBy(drawn, *[F.asc_nulls_first(c) for c in use]).limit(n).select(*cols)
 
 
 def segment_counts(fact: DataFrame, cols: Sequence[str] = ("LIFECYCLE", "SEMAFORO_BRECHA", "RANGO_COSTO")
@@ -170,29 +154,34 @@ def gap_band_summary(fact: DataFrame, lifecycle: str | None = None) -> DataFrame
 
 
 def project_map_points(fact: DataFrame, dim_loc: DataFrame, lifecycle: str | None = None,
-                       sector: DataFrame | None = None) -> DataFrame:
+                       dim_inst: DataFrame | None = None, sector: str | None = None) -> DataFrame:
     """Projects whose location has coordinates and whose gap is known; the
-    coordinates are the location row's, shared within a district."""
+    coordinates are the location row's, shared within a district. A ``sector``
+    is looked up in the institution dimension."""
     rows = fact.where(F.col("BRECHA").isNotNull())
     if lifecycle is not None:
         rows = rows.where(F.col(preset.LIFECYCLE) == F.lit(lifecycle))
+    if sector is not None:
+        rows = rows.join(dim_inst.where(F.col("SECTOR") == F.lit(sector)).select("SK_Institucion"), "SK_Institucion", "left_semi")
     loc = dim_loc.where(F.col("LATITUD").isNotNull() & F.col("LONGITUD").isNotNull()).select(
         "SK_Ubicacion", "LATITUD", "LONGITUD")
     pts = rows.join(loc, "SK_Ubicacion")
     return pts.select("SK_Proyecto", "LATITUD", "LONGITUD", "BRECHA", "SEMAFORO_BRECHA", preset.LIFECYCLE)
 
 
-def cost_band_by_lifecycle(fact: DataFrame) -> DataFrame:
+def cost_band_by_lifecycle(fact: DataFrame, lifecycle: str | None = None) -> DataFrame:
     """Project count and mean gap per cost band and lifecycle."""
-    return fact.groupBy("RANGO_COSTO", preset.LIFECYCLE).agg(
+    rows = fact if lifecycle is None else fact.where(F.col(preset.LIFECYCLE) == F.lit(lifecycle))
+    return rows.groupBy("RANGO_COSTO", preset.LIFECYCLE).agg(
         F.count(F.lit(1)).cast("long").alias("n"), F.avg("BRECHA").alias("brecha_media"))
 
 
-def registrations_by_year(fact: DataFrame, calendar: DataFrame, key: str = "SK_Tiempo_FECHA_REGISTRO"
-                          ) -> DataFrame:
+def registrations_by_year(fact: DataFrame, calendar: DataFrame, key: str = "SK_Tiempo_FECHA_REGISTRO",
+                          lifecycle: str | None = None) -> DataFrame:
     """Projects per registration year and lifecycle through the calendar;
     keys without a calendar day (-1, out of range) are left out."""
     # The calendar's size is fixed by its two end dates.
     cal = F.broadcast(calendar.select("SK_Tiempo", "ANIO"))
-    joined = fact.join(cal, fact[key] == cal["SK_Tiempo"])
+    rows = fact if lifecycle is None else fact.where(F.col(preset.LIFECYCLE) == F.lit(lifecycle))
+    joined = rows.join(cal, F.col(key) == cal["SK_Tiempo"])
     return joined.groupBy("ANIO", preset.LIFECYCLE).agg(F.count(F.lit(1)).cast("long").alias("n"))

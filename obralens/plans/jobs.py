@@ -17,7 +17,7 @@ from obralens import preset
 from obralens.functions.text import clean_text
 from obralens.operators import classify, cleaning, dimensional, metrics, profiling, relational, reports
 from obralens.plans import medallion
-from obralens.plans.reporting import as_long, cleaned_keys, gold_report as gold_report_frames
+from obralens.plans.reporting import stacked, cleaned_keys, gold_report as gold_report_frames
 from obralens.plans.reporting import preliminary_profile as profile_frames_all
 from obralens.plans.reporting import profile_frames, stored_with_numbers
 from obralens.plans.runner import run_layers
@@ -206,7 +206,7 @@ def lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
             (star.dim_institution, ["SECTOR", "ENTIDAD"], "SK_Institucion"),
             (star.dim_structure, ["FUNCION"], "SK_Estructura")]
     keyed = relational.lookup_keys(star.first_rows.select(KEY, "UBIGEO", "SECTOR", "ENTIDAD", "FUNCION"),
-                                   [(F.broadcast(d), nk, sk) for d, nk, sk in dims])
+                                   dims)
     return keyed.select(KEY, "SK_Ubicacion", "SK_Institucion", "SK_Estructura")
 
 
@@ -218,9 +218,9 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 # --- layered jobs ---------------------------------------------------------------
 
 def preliminary_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """All raw-feed profile tables stacked as (report, row_key, metric, value)."""
+    """All raw-feed profile tables stacked as (report, row)."""
     scratch = new_run_dir(spark, "profile")
-    return as_long(profile_frames_all(read_feeds(spark, folder), AS_OF, scratch))
+    return stacked(profile_frames_all(read_feeds(spark, folder), AS_OF, scratch))
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +237,7 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_report(spark: SparkSession, folder: str) -> DataFrame:
     gold = _materialized_gold(spark, folder, True, new_run_dir(spark, "report"))
-    return as_long(gold_report_frames(gold))
+    return stacked(gold_report_frames(gold))
 
 
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,8 +452,7 @@ def staleness_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def progress_sample(spark: SparkSession, folder: str) -> DataFrame:
-    gold = _materialized_gold(spark, folder, False, new_run_dir(spark, "sample"))
-    return reports.progress_sample(gold)
+    return reports.progress_sample(_gold(spark, folder, False))
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,14 +518,13 @@ def nearest_anchor(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored vector labelled by its most similar anchor (per label,
     the vector with the lowest id)."""
     emb = read_table(spark, folder, "embeddings")
-    firsts = emb.groupBy("label").agg(F.min(F.struct("vec_id", "embedding")).alias("a"))
-    n = firsts.count()
-    if n > classify.MAX_ANCHORS:
-        raise ValueError(f"{n} labels exceed the anchor bound of {classify.MAX_ANCHORS}")
-    # Bounded by the check above: one row per label.
+    # A vector of unusual length is no anchor; it would leave all others without one.
+    width = emb.where("embedding is not null").groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    usable = emb.where("label is not null and embedding is not null").where(F.size("embedding") == (width["width"] if width else 0))
+    usable = usable.where(~F.exists("embedding", lambda x: x.isNull()))
+    firsts = usable.groupBy("label").agg(F.min(F.struct("vec_id", "embedding")).alias("a"))
     rows = firsts.select("label", "a.vec_id", "a.embedding").orderBy("vec_id").collect()
-    anchors = [(None if r["label"] is None else str(r["label"]), list(r["embedding"]))
-               for r in rows if r["embedding"] is not None]
+    anchors = [(str(r["label"]), list(r["embedding"])) for r in rows]
     return classify.nearest_anchor(emb, "embedding", anchors).select("vec_id", "anchor_label", "similarity")
 
 

@@ -29,14 +29,10 @@ from obralens.operators.dimensional import (
     dim_project,
     dim_structure,
 )
-from obralens.operators.relational import bounded_broadcast, enrich_left, first_in_star_order
+from obralens.operators.relational import enrich_left, first_in_star_order
 from obralens.sources.feeds import Feeds
 from obralens.sources.layers import materialize
 
-# Dimensions over fixed code lists stay far below this; above it, the
-# lookups fall back to shuffle joins.
-MAX_BROADCAST_DIM_ROWS = 2_000_000
-
 
 def _clean_master(df: DataFrame, allow: list[str], tag: str) -> DataFrame:
     """One projection: allow-listed columns cleaned, categoricals imputed,
@@ -172,21 +168,20 @@ def build_star(banded: DataFrame, scratch: str | None = None) -> StarSchema:
     """Dimensions from all banded gold rows, the fact from each project's
     first row in star order, surrogate keys by natural-key lookup.
 
-    With ``scratch``, the three entity dimensions are written there and read
-    back (small tables; later lookups and reports reuse them without
-    recomputation), then broadcast to the fact lookups only when their
-    counted size is under ``MAX_BROADCAST_DIM_ROWS``.
+    With ``scratch``, the three entity dimensions and the projects' first rows
+    are written there and read back: later lookups and reports reuse them, and
+    Spark knows their sizes when it chooses how to join.
     """
     loc, inst, struct = dim_location(banded), dim_institution(banded), dim_structure(banded)
     if scratch:
         loc = materialize(loc, scratch.rstrip("/") + "/dim_location")
         inst = materialize(inst, scratch.rstrip("/") + "/dim_institution")
         struct = materialize(struct, scratch.rstrip("/") + "/dim_structure")
-        looks = [bounded_broadcast(d, MAX_BROADCAST_DIM_ROWS) for d in (loc, inst, struct)]
-    else:
-        looks = [loc, inst, struct]
     first = first_in_star_order(banded)
-    fact = build_fact(first, *looks)
+    if scratch:
+        # the fact and the project dimension both need these rows
+        first = materialize(first, scratch.rstrip("/") + "/first_rows")
+    fact = build_fact(first, loc, inst, struct)
     return StarSchema(fact=fact, dim_project=dim_project(first), dim_location=loc, dim_institution=inst,
                       dim_structure=struct, dim_calendar=dim_calendar(banded.sparkSession), first_rows=first)
 

@@ -1,7 +1,7 @@
 """Report compositions: the raw-feed profile and the gold report.
 
-Each returns named small result frames; ``as_long`` stacks them into one
-(report, key, metric, value) table for storage or display.
+Each returns named small result frames; ``stacked`` puts them into one
+table, row for row.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from obralens import preset
 from obralens.functions.text import clean_text
@@ -57,7 +57,8 @@ def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF,
         return materialize(df, os.path.join(scratch, name)) if scratch else df
 
     quart = keep("quartiles", profiling.exact_quartiles(long, with_median=True))
-    missing = keep("missing_profile", profiling.missing_profile(stored_with_numbers(feeds)))
+    # every column, for the findings; the report shows each feed's worst 25
+    missing = keep("missing_profile", profiling.missing_profile(stored_with_numbers(feeds), top=None))
     overlap = keep("key_overlap", key_overlap(cleaned_keys(feeds)))
     outliers = keep("iqr_outliers", profiling.fence_counts(long, quart))
     ranges = keep("range_violations", profiling.range_violations(long))
@@ -65,7 +66,7 @@ def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF,
     order = keep("date_order_audit", profiling.date_order_audit(feeds.active))
     return {
         "table_shapes": profiling.table_shapes(feeds.by_report_name()),
-        "missing_profile": missing,
+        "missing_profile": missing.where("rank <= 25"),
         "key_overlap": overlap,
         "iqr_outliers": outliers,
         "range_violations": ranges,
@@ -95,22 +96,9 @@ def gold_report(gold: DataFrame, sample_size: int = 15000, seed: int = 42) -> di
     }
 
 
-def as_long(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack result frames as (report, row_key, metric, value, text): text
-    columns form the row key, each numeric column becomes one metric row."""
-    out = None
-    for name, df in frames.items():
-        num = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-        txt = [f.name for f in df.schema.fields if f.name not in num]
-        key = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("∅")) for c in txt]) if txt \
-            else F.lit("")
-        if num:
-            pairs = ", ".join(f"'{c}', cast(`{c}` as double)" for c in num)
-            part = df.select(key.alias("row_key"), *[F.col(c) for c in num]).selectExpr(
-                "row_key", f"stack({len(num)}, {pairs}) as (metric, value)")
-        else:
-            part = df.select(key.alias("row_key")).select("row_key", F.lit(None).cast("string").alias("metric"),
-                                                          F.lit(None).cast("double").alias("value"))
-        part = part.select(F.lit(name).alias("report"), "row_key", "metric", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+def stacked(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per row of every frame: ``report`` and its columns as a JSON
+    object in ``row``, nulls included."""
+    parts = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+             for name, df in frames.items()]
+    return reduce(DataFrame.unionAll, parts)

@@ -4,8 +4,8 @@ Deliveries (file id, feed, file name, landing time, body) arrive as rows of
 a streaming source, for example new Parquet files in a landing folder. Each
 micro-batch is turned into tidy bronze records by the same batch code
 (``plans.bronze.tidy_records``). A delivery re-sent with an identical body
-is dropped across batches by ``dropDuplicatesWithinWatermark`` on
-(feed, body hash), with the landing time as event time.
+is dropped across batches by its (feed, body hash); one that arrives late is
+kept like any other.
 
 Each micro-batch writes its records to its own folder ``batch=<id>`` with
 overwrite, so a batch replayed after a failure replaces its own output and
@@ -31,13 +31,11 @@ def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: in
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
 
 
-def distinct_stream(deliveries: DataFrame, resend_window: str = "30 days") -> DataFrame:
-    """Drop deliveries whose (feed, body) was already seen within the window."""
-    hashed = deliveries.withColumn("body_hash", F.sha2("body", 256)).withColumn(
-        "event_time", F.col("landed_at").cast("timestamp"))
-    return (hashed.withWatermark("event_time", resend_window)
-            .dropDuplicatesWithinWatermark(["feed", "body_hash"])
-            .drop("body_hash", "event_time"))
+def distinct_stream(deliveries: DataFrame) -> DataFrame:
+    """Drop deliveries whose (feed, body) was already seen, however long ago.
+    The state is one digest per distinct delivery."""
+    return (deliveries.withColumn("body_hash", F.sha2("body", 256))
+            .dropDuplicates(["feed", "body_hash"]).drop("body_hash"))
 
 
 def start_ingest(deliveries: DataFrame, output: str, checkpoint: str,
@@ -45,7 +43,11 @@ def start_ingest(deliveries: DataFrame, output: str, checkpoint: str,
     """Start the ingest; records of batch ``b`` land in ``<output>/batch=<b>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tidy_records(batch).write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        batch.persist()  # several branches read it; the stateful step runs once
+        try:
+            tidy_records(batch).write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     writer = distinct_stream(deliveries).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from obralens.sources.layers import materialize
 from obralens import preset
 from obralens.operators import cleaning, dimensional, metrics, profiling, relational
 
@@ -146,14 +147,16 @@ def test_calendar_has_every_day(spark):
     assert [r.NOMBRE_MES for r in sep] == ["Setiembre"]
 
 
-def test_fact_lookups_are_broadcast(spark):
+def test_fact_lookups_are_broadcast(spark, scratch):
     banded = spark.createDataFrame(
         [("a", "ACTIVE", 1, "010101", "S", "E", "F")], "CODIGO_UNICO string, LIFECYCLE string, src_line long, "
                                                        "UBIGEO string, SECTOR string, ENTIDAD string, FUNCION string")
     loc = dimensional.dim_location(banded.withColumns({c: F.lit(None).cast("string") for c in
                                                        ["DEPARTAMENTO", "PROVINCIA", "DISTRITO"]})
                                    .withColumns({"LATITUD": F.lit(1.0), "LONGITUD": F.lit(2.0)}))
-    joined = relational.lookup_keys(banded, [(relational.bounded_broadcast(loc, 10), ["UBIGEO"], "SK_Ubicacion")])
+    # stored, its size is known and small
+    loc = materialize(loc, scratch + "/small_dimension")
+    joined = relational.lookup_keys(banded, [(loc, ["UBIGEO"], "SK_Ubicacion")])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert preset.KEY in joined.columns
