@@ -28,8 +28,8 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 #: Tokens packed at once, which bounds a task's memory.
 POOL_TOKENS = 1 << 25
 
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+#: Words whose ids a task remembers, about 200 MB.
+KNOWN_WORDS = 1_000_000
 
 
 class WordIds(dict):
