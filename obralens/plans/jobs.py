@@ -520,9 +520,8 @@ def nearest_anchor(spark: SparkSession, folder: str) -> DataFrame:
     emb = read_table(spark, folder, "embeddings")
     # A vector of unusual length is no anchor; it would leave all others without one.
     width = emb.where("embedding is not null").groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    usable = emb.where("label is not null and embedding is not null").where(F.size("embedding") == (width["width"] if width else 0))
-    usable = usable.where(~F.exists("embedding", lambda x: x.isNull()))
-    firsts = usable.groupBy("label").agg(F.min(F.struct("vec_id", "embedding")).alias("a"))
+    firsts = emb.where("label is not null").groupBy("label").agg(F.min(F.struct("vec_id", "embedding")).alias("a"))
+    firsts = firsts.where((F.size("a.embedding") == (width["width"] if width else 0)) & ~F.exists("a.embedding", lambda x: x.isNull()))
     rows = firsts.select("label", "a.vec_id", "a.embedding").orderBy("vec_id").collect()
     anchors = [(str(r["label"]), list(r["embedding"])) for r in rows]
     return classify.nearest_anchor(emb, "embedding", anchors).select("vec_id", "anchor_label", "similarity")

@@ -1,4 +1,4 @@
-WITH a AS (SELECT label, arg_min(vec_id, vec_id) AS avid FROM embeddings GROUP BY label),
+WITH a AS (SELECT label, arg_min(vec_id, vec_id) AS avid FROM embeddings WHERE label IS NOT NULL GROUP BY label),
      anchors AS (SELECT a.label, e.vec_id AS avid, e.embedding AS av FROM a JOIN embeddings e ON e.vec_id = a.avid),
      s AS (SELECT e.vec_id, anchors.label, anchors.avid,
                   CASE WHEN len(e.embedding) = len(anchors.av) AND list_dot_product(e.embedding::DOUBLE[], e.embedding::DOUBLE[]) > 0
