@@ -9,7 +9,9 @@ Documents with equal sets are one node. In every band bucket the candidates are
 compared with one pivot instead of with each other. Since one minus the
 similarity is a metric, this also decides most of the other pairs: texts close
 to the pivot can't be linked with one that is far from it. What stays undecided
-gets further pivots, until no pair of a bucket is open.
+gets further pivots, until no pair of a bucket is open. After the first,
+shingles that no other open text has are counted: they bound what a text can
+share with any other, which settles edited copies that are linked with nothing.
 """
 
 from __future__ import annotations
@@ -92,6 +94,30 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["pivot", "doc", "both", "either"])
 
 
+def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of a batch of texts, how many of them have each, and one that has it."""
+    shingler = Shingler()
+    for batch in batches:
+        docs, texts = (c.to_pylist() for c in batch.columns)
+        sets = list(shingler.sets(texts))
+        owners = np.repeat(np.array(docs, np.int64), [len(found) for found in sets])
+        shingles, first, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(times, pa.int64()), pa.array(owners[first])], names=["shingle", "times", "doc"])
+
+
+def _linkable(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``members`` with ``common``, the number of their shingles that another
+    member has too, without those that this keeps from being linked with any
+    text of their bucket."""
+    found = texts.join(members.select("doc").distinct(), "doc", "left_semi").select("doc", "text").mapInArrow(_occurrences, "shingle long, times long, doc long")
+    lone = found.groupBy("shingle").agg(F.sum("times").alias("times"), F.min("doc").alias("doc")).where("times = 1").groupBy("doc").agg(F.count("*").alias("lone"))
+    counted = members.drop("common").join(lone, "doc", "left").withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
+    smallest = counted.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    # a partner has at least as many shingles as both share, and as the smallest text of the bucket
+    either = F.col("n") + F.greatest("smallest", "common") - F.col("common")
+    return counted.join(smallest, "bucket").where(F.lit(100) * F.col("common") >= F.lit(percent) * either).drop("smallest")
+
+
 def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact ``both`` and ``either`` counts for ``pairs`` (pivot, doc). A pivot
     with many partners is sent to several tasks."""
@@ -116,25 +142,29 @@ def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: st
     similar = F.coalesce(F.lit(100) * F.col("both") >= F.lit(percent) * F.col("either"), F.lit(False))
     known = spark.createDataFrame([], "pivot long, doc long, both long, either long")
     groups = spark.createDataFrame([], "node long, component long")
+    members = members.withColumn("common", F.col("n"))
     turn = 0
     while True:
         turn += 1
         pivots_each = 1 if turn <= SINGLE_PIVOTS else 4 ** (turn - SINGLE_PIVOTS)
-        grouped = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", "n", F.coalesce("component", "doc").alias("group"))
+        grouped = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", "n", "common", F.coalesce("component", "doc").alias("group"))
         open_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("bucket")
         with free_shuffles(spark):
             members = materialize(grouped.join(open_buckets, "bucket"), f"{run_dir}/members-{turn}")
+            if turn > 1:
+                members = materialize(_linkable(members, texts, percent), f"{run_dir}/linkable-{turn}")
         if members.isEmpty():
             return groups
         fewest = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "doc"))
         pivots = (members.join(fewest, ["bucket", "group"]).withColumn("rank", rank).where(F.col("rank") <= pivots_each)
-                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")))
+                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("common").alias("pivot_common"), F.col("group").alias("pivot_group")))
         pivots = materialize(pivots, f"{run_dir}/pivots-{turn}")
-        # sets of very different sizes can't be similar enough
-        sizes_fit = F.lit(100) * F.least("n", "pivot_n") >= F.lit(percent) * F.greatest("n", "pivot_n")
+        # at best, all that the poorer one has in common with others is in both
+        most = F.least("common", "pivot_common")
+        may_link = F.lit(100) * most >= F.lit(percent) * (F.col("n") + F.col("pivot_n") - most)
         tried = members.join(pivots, "bucket").where("group != pivot_group")
-        pairs = tried.where(sizes_fit).select("pivot", "doc").distinct().join(known, ["pivot", "doc"], "left_anti")
+        pairs = tried.where(may_link).select("pivot", "doc").distinct().join(known, ["pivot", "doc"], "left_anti")
         with free_shuffles(spark):
             new = materialize(_similarities(materialize(pairs, f"{run_dir}/pairs-{turn}"), texts), f"{run_dir}/similarities-{turn}")
         known = known.unionByName(new)
@@ -151,7 +181,7 @@ def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: st
             # members of the pivot's own group weren't compared with it, so nothing is settled against them
             alone = pivots.join(members.groupBy("bucket", F.col("group").alias("pivot_group")).agg(F.count("*").alias("size")), ["bucket", "pivot_group"]).where("size = 1")
             rest = rest.join(settled.join(alone.select("bucket"), "bucket"), ["bucket", "doc"], "left_anti")
-        members = rest.select("bucket", "doc", "n")
+        members = rest.select("bucket", "doc", "n", "common")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
