@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from obralens import preset
 from obralens.functions.text import clean_text
-from obralens.operators import classify, cleaning, dimensional, metrics, profiling, relational, reports
+from obralens.operators import classify, cleaning, dimensional, metrics, monitoring, profiling, relational, reports
 from obralens.plans import medallion
 from obralens.plans.reporting import stacked, cleaned_keys, gold_report as gold_report_frames
 from obralens.plans.reporting import preliminary_profile as profile_frames_all
@@ -490,6 +490,38 @@ def registrations_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.registrations_by_year(star.fact, star.dim_calendar)
 
 
+# --- audits and planning -----------------------------------------------------
+
+def audit_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects that spend well ahead of their works, ranked per department."""
+    star = _star(spark, folder, classify_texts=True)
+    return monitoring.audit_worklist(star.fact, star.dim_location, star.dim_institution, star.dim_project)
+
+
+def gap_by_start_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The progress gap per planned start year."""
+    star = _star(spark, folder)
+    return monitoring.gap_by_start_cohort(star.fact, star.dim_calendar)
+
+
+def schedule_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned against real duration of finished works."""
+    projects = relational.first_in_star_order(medallion.banded_gold(_gold(spark, folder, False)))
+    return monitoring.schedule_overruns(materialize(projects, os.path.join(new_run_dir(spark, "projects"), "projects")), AS_OF)
+
+
+def bottleneck_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Where projects get stuck, per sector and per department."""
+    star = _star(spark, folder, classify_texts=True)
+    return monitoring.bottleneck_scorecard(_star_with_names(star), star.dim_project)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard view for every setting of its filters."""
+    star = _star(spark, folder)
+    return monitoring.dashboard_views(star.fact, star.dim_location, star.dim_institution, star.dim_calendar)
+
+
 # --- text classification -------------------------------------------------------
 
 def _problems(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers for the landed project feeds stored as Parquet tables."""
+"""Readers for the landed project feeds, stored as Parquet tables or as CSV files."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obralens import preset
+from obralens.functions.text import quoted
+from obralens.sources.csv_files import normalize_frame_headers, read_raw_csv
 
 
 @dataclass(frozen=True)
@@ -34,3 +37,25 @@ def read_feeds(spark: SparkSession, folder: str, active: str = preset.TABLE_ACTI
     """The three feeds stored in ``folder``."""
     return Feeds(read_table(spark, folder, active), read_table(spark, folder, closed),
                  read_table(spark, folder, tracking))
+
+
+def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """One feed from a headed CSV file: names normalised, every value text,
+    empty text null. A file without a column of source lines gets one that
+    numbers its records. Where records end in CRLF, Spark reads a CRLF inside a
+    value as LF."""
+    raw = normalize_frame_headers(read_raw_csv(spark, path))
+    line = next((c for c in raw.columns if c.lower() == preset.RECORD_ID), None)
+    values = raw.selectExpr(*[f"nullif({quoted(c)}, '') AS {quoted(preset.RECORD_ID if c == line else c)}" for c in raw.columns])
+    # One task reads a file whose values may hold line breaks, so the numbers follow its records.
+    return values if line else values.withColumn(preset.RECORD_ID, (F.monotonically_increasing_id() + 1).cast("string"))
+
+
+def read_csv_feeds(spark: SparkSession, active: str, closed: str, tracking: str) -> Feeds:
+    """The three feeds from their CSV files."""
+    return Feeds(*(read_csv_feed(spark, path) for path in (active, closed, tracking)))
+
+
+def with_line_numbers(feed: DataFrame) -> DataFrame:
+    """``feed`` with its source lines as numbers, so that line 10 follows line 9."""
+    return feed.withColumn(preset.RECORD_ID, F.col(preset.RECORD_ID).try_cast("long"))

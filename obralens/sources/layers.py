@@ -40,6 +40,12 @@ def layer_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    p, fs = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def write_layer(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

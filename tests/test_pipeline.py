@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from obralens.plans import jobs, medallion
 from obralens.plans.runner import STEPS, run_layers
@@ -38,9 +37,7 @@ def test_silver_and_gold_shapes(spark, folder):
     assert len(gold.columns) == 52
     fact = jobs.build_fact(spark, folder)
     assert len(fact.columns) == 26
-    assert fact.count() == fact.select("SK_Proyecto").distinct().count() + \
-        (1 if fact.where(F.col("SK_Proyecto").isNull()).count() else 0) - \
-        (1 if fact.where(F.col("SK_Proyecto").isNull()).count() else 0)
+    assert 0 < fact.count() == gold.select("CODIGO_UNICO").distinct().count()
 
 
 def test_fact_does_not_depend_on_the_encoder(spark, folder):
