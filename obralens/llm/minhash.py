@@ -39,7 +39,7 @@ BANDS, ROWS = 50, 7
 PER_TASK = 20_000
 
 #: Rounds with one pivot a bucket; then ever more, for buckets of unlike texts.
-SINGLE_PIVOTS = 4
+SINGLE_PIVOTS = 2
 
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
