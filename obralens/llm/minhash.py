@@ -30,10 +30,10 @@ from obralens.llm.steps import free_shuffles
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
-#: 50 bands of 7 coordinates miss a pair of similarity 0.75 once in 1,300, and
-#: one of 0.8 once in 130,000. Texts of similarity 0.4 that only share a common
-#: passage rarely meet (0.2 % a band).
-BANDS, ROWS = 50, 7
+#: 100 bands of 7 coordinates miss a pair of similarity 0.75 about once in 1.7
+#: million. Texts of similarity 0.4 that only share a common passage rarely meet
+#: (0.2 % a band).
+BANDS, ROWS = 100, 7
 
 #: Documents compared with one pivot in one task.
 PER_TASK = 20_000

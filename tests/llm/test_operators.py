@@ -74,6 +74,10 @@ def test_near_duplicates(frame, docs):
     assert got == want and len({c for _, c in want.values()}) < len(want) - 8
 
 
+def test_bands_hardly_miss_a_pair_at_the_threshold():
+    assert (1 - 0.75 ** minhash.ROWS) ** minhash.BANDS < 1e-6
+
+
 def test_packing(frame, docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
