@@ -3,14 +3,16 @@
 Texts are turned into templates: numbers, measuring units and names give way
 to typed placeholders, all else is lower-cased without punctuation. Windows of
 template words are hashed and joined with those of the benchmark. Where they
-match, the placeholders' values are compared: a re-used question replaces each
-value by the same other one throughout, chance likeness doesn't.
+match, the placeholders' values are compared: windows count if they are literal
+copies or replace each value as most matching windows around them do.
 
 Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,19 @@ def _array(words: Column) -> Column:
     return F.split(F.substr(words, F.lit(2)), " ")
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of all windows, in order; none for too few words. The words are
-    bound once, else every window would work them out again."""
-    def hashes(w: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-        return F.when(F.size(w) >= WINDOW, windows)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, not at each mention."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
-    return F.element_at(F.transform(F.array(words), hashes), 1)
+def _hashes(words: Column, size: int) -> Column:
+    """Hashes of all windows of ``size`` words, in order; null for too few words."""
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
+    return F.when(F.size(words) >= size, windows)
+
+
+def _windows(words: Column) -> Column:
+    return _bound(words, lambda w: _hashes(w, WINDOW))
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -90,25 +97,35 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # windows in line: the same distance between their places in both texts
     lines = (hits.distinct().join(questions, "hash").groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-             .agg(F.count("*").alias("windows"), F.collect_set("item_at").alias("places")))
-    lines = lines.join(totals, "item_id").withColumn("share", F.col("windows") / F.col("total"))
+             .agg(F.collect_set("item_at").alias("places")))
     doc_words = found.select("doc_id", _array(plain_words(F.col("text"))).alias("doc_words"))
-    compared = lines.join(items, "item_id").join(doc_words, "doc_id").withColumn("values", _values()).drop("item_words", "doc_words", "template")
-    ours, theirs = F.col("values.ours"), F.col("values.theirs")
-    consistent = (F.size(F.array_distinct(ours)) == F.size("values")) & (F.size(F.array_distinct(theirs)) == F.size("values"))
-    changed = F.exists("values", lambda v: v["ours"] != v["theirs"])
-    return (compared.where(consistent).groupBy("doc_id", "item_id")
-            .agg(F.sum("windows").alias("windows"), F.least(F.sum("share"), F.lit(1.0)).alias("share"), F.max(changed).alias("changed"))
+    agreeing = lines.join(items, "item_id").join(doc_words, "doc_id").select("doc_id", "item_id", F.explode(_agreeing()).alias("window"))
+    return (agreeing.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows"), F.max("window.changed").alias("changed")).join(totals, "item_id")
+            .select("doc_id", "item_id", "windows", F.least(F.col("windows") / F.col("total"), F.lit(1.0)).alias("share"), "changed")
             .where(F.col("share") >= LEAST_SHARE))
 
 
-def _values() -> Column:
-    """Distinct pairs of values (question, document) under placeholders of the
-    matching windows."""
-    at = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p + 1, p + WINDOW))))
-    slots = F.filter(at, lambda i: F.element_at("template", i).startswith("<"))
-    return F.array_distinct(F.transform(slots, lambda i: F.struct(
-        F.element_at("item_words", i).alias("ours"), F.element_at("doc_words", (i + F.col("shift")).cast("int")).alias("theirs"))))
+def _agreeing() -> Column:
+    """Place (``item_at``) and ``changed`` of the matching windows in line that
+    are literal or give each value the replacement that most of them give it."""
+    def values(at: Column) -> Column:
+        slots = F.filter(F.sequence(at + 1, at + WINDOW), lambda i: F.element_at("template", i).startswith("<"))
+        return F.transform(slots, lambda i: F.struct(
+            F.element_at("item_words", i).alias("ours"), F.element_at("doc_words", (i + F.col("shift")).cast("int")).alias("theirs")))
+
+    def usual(seen: Column) -> Column:
+        counted = F.transform(F.array_distinct(seen), lambda v: F.struct(
+            F.size(F.filter(seen, lambda w: w == v)).alias("times"), v["theirs"].alias("theirs"), v["ours"].alias("ours")))
+        most = _bound(counted, lambda c: F.filter(c, lambda v: ~F.exists(c, lambda w: (w["ours"] == v["ours"]) & (w > v))))
+        return F.transform(most, lambda v: F.struct(v["ours"].alias("ours"), v["theirs"].alias("theirs")))
+
+    def agreeing(windows: Column, replaced: Column) -> Column:
+        kept = F.filter(windows, lambda w: ~w["changed"] | F.forall(w["values"], lambda v: F.array_contains(replaced, v)))
+        return F.transform(kept, lambda w: F.struct(w["item_at"].alias("item_at"), w["changed"].alias("changed")))
+
+    windows = F.transform("places", lambda at: _bound(values(at), lambda found: F.struct(
+        at.alias("item_at"), found.alias("values"), F.exists(found, lambda v: v["ours"] != v["theirs"]).alias("changed"))))
+    return _bound(windows, lambda w: _bound(_bound(F.flatten(w["values"]), usual), lambda replaced: agreeing(w, replaced)))
 
 
 def drop_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

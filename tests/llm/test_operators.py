@@ -144,12 +144,27 @@ def test_reparameterised_questions(spark):
     question = "Tomorrow morning the baker Anna will sell 12 loaves for 3 dollars each and Anna keeps half of the 12 loaves"
     docs = spark.createDataFrame([
         (1, "Some words before it. " + question.replace("Anna", "Peter").replace("12", "250") + " and after"),
-        (2, question.replace("12", "5", 1).replace("Anna", "Eva", 1)),  # values that don't agree
+        (2, question.replace("12", "5", 1).replace("Anna", "Eva", 1)),  # the second half is a literal copy
         (3, "The baker will sell loaves tomorrow"), (4, None), (5, question)], DOCS)
     bench = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
     got = {r.doc_id: r.changed for r in decontamination.find_questions(docs, bench).collect()}
-    assert got == {1: True, 5: False}
-    assert {r.doc_id for r in decontamination.drop_questions(docs, bench).collect()} == {2, 3, 4}
+    assert got == {1: True, 2: True, 5: False}
+    assert {r.doc_id for r in decontamination.drop_questions(docs, bench).collect()} == {3, 4}
+
+
+def found_in(spark, item, *texts):
+    """Which of ``texts`` hold ``item``, by position."""
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    return {r.doc_id for r in decontamination.find_questions(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_replaced_values_may_meet_or_part(spark):
+    say = "the girl {} picks {} ripe plums and later {} finds {} more plums so how many plums are left for {} after {} were eaten".format
+    assert found_in(spark, say("Anna", 5, "Anna", 3, "Anna", 2), say("Eva", 4, "Eva", 4, "Eva", 1)) == {0}
+    assert found_in(spark, say("Anna", 5, "Anna", 5, "Anna", 2), say("Eva", 3, "Eva", 4, "Eva", 1)) == {0}
+    # every mention of the same two values is replaced by another one
+    chance = "so {} gave {} to {} then {} lent {} to {} and {} sold {} to {}".format
+    assert found_in(spark, chance(*["Anna", 3, "Anna"] * 3), chance("Eva", 1, "Bob", "Tim", 2, "Kim", "Jan", 4, "Lea")) == set()
 
 
 def test_languages_held_out(spark):
