@@ -6,6 +6,9 @@ template words are hashed and joined with those of the benchmark. Where they
 match, the placeholders' values are compared: windows count if they are literal
 copies or replace each value as most matching windows around them do.
 
+Items that are too short for a window, or have too many placeholders in each,
+are looked for as a whole, word for word.
+
 Everything is built-in column functions.
 """
 
@@ -31,6 +34,11 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h"
 
 _NAME = "\u0001"
 
+#: Letters of scripts that don't part words: Thai, Lao, Burmese, Khmer, Japanese
+#: and Chinese. Two count as a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_SENTENCE_END = r"[.!?:;]+[\"'»”’)]*(?=\s|$)|[\n\r。！？：；]+"
+
 
 def plain_words(text: Column) -> Column:
     """One string of lower-case words, each after a space. Punctuation is
@@ -51,6 +59,13 @@ def _array(words: Column) -> Column:
     return F.split(F.substr(words, F.lit(2)), " ")
 
 
+def literal_words(text: Column) -> Column:
+    """One string of lower-case words between spaces, names unmarked; each
+    letter of a script without spaces is a word."""
+    parted = F.regexp_replace(F.translate(plain_words(text), _NAME, ""), f"[{_UNSPACED}]", " $0 ")
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(parted, " +", " ")), F.lit(" "))
+
+
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value worked out once, not at each mention."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -72,8 +87,10 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns one row per pair: ``doc_id``, ``item_id``, ``windows`` (matching
     ones in line), ``share`` of the question's windows and ``changed`` (whether
-    values were replaced). Null and empty texts match nothing, nor do questions
-    of fewer than WINDOW words. Repeated questions are found each; a repeated
+    values were replaced). Null and empty texts match nothing. Questions without
+    a window count as one window and are found as whole literal copies; those of
+    fewer than LEAST_WORDS words only as a sentence or line of their own, since
+    any text may have such words. Repeated questions are found each; a repeated
     doc_id is answered once.
     """
     run_dir = new_run_dir(docs.sparkSession, "questions")
@@ -100,9 +117,33 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.collect_set("item_at").alias("places")))
     doc_words = found.select("doc_id", _array(plain_words(F.col("text"))).alias("doc_words"))
     agreeing = lines.join(items, "item_id").join(doc_words, "doc_id").select("doc_id", "item_id", F.explode(_agreeing()).alias("window"))
-    return (agreeing.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows"), F.max("window.changed").alias("changed")).join(totals, "item_id")
-            .select("doc_id", "item_id", "windows", F.least(F.col("windows") / F.col("total"), F.lit(1.0)).alias("share"), "changed")
-            .where(F.col("share") >= LEAST_SHARE))
+    similar = (agreeing.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows"), F.max("window.changed").alias("changed")).join(totals, "item_id")
+               .select("doc_id", "item_id", "windows", F.least(F.col("windows") / F.col("total"), F.lit(1.0)).alias("share"), "changed")
+               .where(F.col("share") >= LEAST_SHARE))
+    whole = benchmark.join(totals, "item_id", "left_anti").where("item_id is not null").select("item_id", literal_words(F.col("text")).alias("item"))
+    whole = materialize(whole.where("trim(item) != ''").distinct(), f"{run_dir}/whole")
+    return similar if whole.isEmpty() else similar.unionByName(_copies(docs, whole, run_dir))
+
+
+def _copies(docs: DataFrame, items: DataFrame, run_dir: str) -> DataFrame:
+    """``find_questions`` for whole literal copies of ``items`` (item_id, item).
+    Documents with an item's first words, 1, 2, 4 or 8, are candidates."""
+    words = lambda literal: F.split(F.trim(literal), " ")
+    count = F.size(words(F.col("item")))
+    size = F.when(count >= 8, 8).when(count >= 4, 4).when(count >= 2, 2).otherwise(1)
+    sizes = [r[0] for r in items.select(size).distinct().collect()]
+    starts = items.select("item_id", "item", F.xxhash64(F.slice(words(F.col("item")), F.lit(1), size)).alias("hash"))
+    nothing = F.array().cast("array<long>")
+    hashes = _bound(words(literal_words(F.col("text"))), lambda w: F.array_distinct(F.concat(*[F.coalesce(_hashes(w, n), nothing) for n in sizes])))
+    with free_shuffles(docs.sparkSession):
+        pairs = docs.where("doc_id is not null").select("doc_id", F.explode(hashes).alias("hash")).join(starts, "hash").select("doc_id", "item_id", "item").distinct()
+        pairs = materialize(pairs, f"{run_dir}/candidates")
+    unspaced = F.length(F.regexp_replace("item", f"[^{_UNSPACED}]", ""))
+    telling = count - unspaced / 2 >= LEAST_WORDS
+    text = F.col("text")
+    alone = (literal_words(text) == F.col("item")) | F.exists(F.split(text, _SENTENCE_END), lambda part: literal_words(part) == F.col("item"))
+    return (docs.select("doc_id", "text").join(pairs, "doc_id").where(F.contains(literal_words(text), F.col("item")) & (telling | alone))
+            .select("doc_id", "item_id", F.lit(1).cast("long").alias("windows"), F.lit(1.0).alias("share"), F.lit(False).alias("changed")).distinct())
 
 
 def _agreeing() -> Column:

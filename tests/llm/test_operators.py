@@ -167,6 +167,14 @@ def test_replaced_values_may_meet_or_part(spark):
     assert found_in(spark, chance(*["Anna", 3, "Anna"] * 3), chance("Eva", 1, "Bob", "Tim", 2, "Kim", "Jan", 4, "Lea")) == set()
 
 
+def test_questions_without_windows(spark):
+    around = "He asked: {} Nobody knew.".format
+    for item in ("What is the capital of France?", "Who wrote Hamlet?", "法国的首都是哪里？", "The Old Man And The Sea By Ernest Hemingway", "1 2 3 5 8 13 21 34 55"):
+        assert found_in(spark, item, around(item), item.upper(), around(item[:-4]), None, "") == {0, 1}
+    assert found_in(spark, "法国的首都是哪里？", "请问法国的首都是哪里呢") == {0}
+    assert found_in(spark, "Paris", "We saw Paris in spring", "Where?\nParis\nYes") == {1}
+
+
 def test_languages_held_out(spark):
     r = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "ten"], "bb": ["sch", "ung", "ei", "pf"], "cc": ["çao", "ñez", "iu", "ra"]}
