@@ -24,8 +24,10 @@ from obralens.sources.layers import materialize, new_run_dir
 
 #: Template words in a window.
 WINDOW = 8
-#: A question is found where this share of its windows match in line.
+#: A question is found where this share of its windows match in line,
 LEAST_SHARE = 0.25
+#: or this many in a row, however long it is.
+LEAST_RUN = 8
 #: Words in a window that must not be placeholders.
 LEAST_WORDS = 4
 
@@ -116,10 +118,13 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lines = (hits.distinct().join(questions, "hash").groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set("item_at").alias("places")))
     doc_words = found.select("doc_id", _array(plain_words(F.col("text"))).alias("doc_words"))
-    agreeing = lines.join(items, "item_id").join(doc_words, "doc_id").select("doc_id", "item_id", F.explode(_agreeing()).alias("window"))
-    similar = (agreeing.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows"), F.max("window.changed").alias("changed")).join(totals, "item_id")
-               .select("doc_id", "item_id", "windows", F.least(F.col("windows") / F.col("total"), F.lit(1.0)).alias("share"), "changed")
-               .where(F.col("share") >= LEAST_SHARE))
+    agreeing = lines.join(items, "item_id").join(doc_words, "doc_id").select("doc_id", "item_id", _agreeing().alias("windows"))
+    places = F.array_sort("windows.item_at")
+    in_a_row = F.exists(F.zip_with(F.slice(places, LEAST_RUN, F.size(places)), places, lambda last, first: last - first), lambda d: d == LEAST_RUN - 1)
+    agreeing = agreeing.select("doc_id", "item_id", F.coalesce(in_a_row, F.lit(False)).alias("run"), F.explode("windows").alias("window"))
+    similar = (agreeing.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows"), F.max("window.changed").alias("changed"), F.max("run").alias("run")).join(totals, "item_id")
+               .select("doc_id", "item_id", "windows", F.least(F.col("windows") / F.col("total"), F.lit(1.0)).alias("share"), "changed", "run")
+               .where((F.col("share") >= LEAST_SHARE) | F.col("run")).drop("run"))
     whole = benchmark.join(totals, "item_id", "left_anti").where("item_id is not null").select("item_id", literal_words(F.col("text")).alias("item"))
     whole = materialize(whole.where("trim(item) != ''").distinct(), f"{run_dir}/whole")
     return similar if whole.isEmpty() else similar.unionByName(_copies(docs, whole, run_dir))

@@ -167,6 +167,12 @@ def test_replaced_values_may_meet_or_part(spark):
     assert found_in(spark, chance(*["Anna", 3, "Anna"] * 3), chance("Eva", 1, "Bob", "Tim", 2, "Kim", "Jan", 4, "Lea")) == set()
 
 
+def test_parts_of_long_questions(spark):
+    r = random.Random(2)
+    passage = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(300)]
+    assert found_in(spark, " ".join(passage), " ".join(["so", *passage[100:160], "on"]), " ".join(passage[50:60])) == {0}
+
+
 def test_questions_without_windows(spark):
     around = "He asked: {} Nobody knew.".format
     for item in ("What is the capital of France?", "Who wrote Hamlet?", "法国的首都是哪里？", "The Old Man And The Sea By Ernest Hemingway", "1 2 3 5 8 13 21 34 55"):
