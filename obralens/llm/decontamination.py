@@ -87,8 +87,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which of ``docs`` (doc_id, text) hold a question of ``benchmark``
     (item_id, text).
 
-    Returns one row per pair: ``doc_id``, ``item_id``, ``windows`` (matching
-    ones in line), ``share`` of the question's windows and ``changed`` (whether
+    Returns one row per pair: ``doc_id``, ``item_id``, ``windows`` (of the
+    question, matching in line), ``share`` of the question's windows and ``changed`` (whether
     values were replaced). Null and empty texts match nothing. Questions without
     a window count as one window and are found as whole literal copies; those of
     fewer than LEAST_WORDS words only as a sentence or line of their own, since
@@ -122,8 +122,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = F.array_sort("windows.item_at")
     in_a_row = F.exists(F.zip_with(F.slice(places, LEAST_RUN, F.size(places)), places, lambda last, first: last - first), lambda d: d == LEAST_RUN - 1)
     agreeing = agreeing.select("doc_id", "item_id", F.coalesce(in_a_row, F.lit(False)).alias("run"), F.explode("windows").alias("window"))
-    similar = (agreeing.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows"), F.max("window.changed").alias("changed"), F.max("run").alias("run")).join(totals, "item_id")
-               .select("doc_id", "item_id", "windows", F.least(F.col("windows") / F.col("total"), F.lit(1.0)).alias("share"), "changed", "run")
+    similar = (agreeing.groupBy("doc_id", "item_id").agg(F.size(F.collect_set("window.item_at")).cast("long").alias("windows"), F.max("window.changed").alias("changed"), F.max("run").alias("run")).join(totals, "item_id")
+               .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("total")).alias("share"), "changed", "run")
                .where((F.col("share") >= LEAST_SHARE) | F.col("run")).drop("run"))
     whole = benchmark.join(totals, "item_id", "left_anti").where("item_id is not null").select("item_id", literal_words(F.col("text")).alias("item"))
     whole = materialize(whole.where("trim(item) != ''").distinct(), f"{run_dir}/whole")

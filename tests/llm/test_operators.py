@@ -173,6 +173,12 @@ def test_parts_of_long_questions(spark):
     assert found_in(spark, " ".join(passage), " ".join(["so", *passage[100:160], "on"]), " ".join(passage[50:60])) == {0}
 
 
+def test_a_repeated_phrase_is_one_window(spark):
+    r = random.Random(4)
+    words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(57)]
+    assert found_in(spark, " ".join(words), " and then ".join([" ".join(words[20:28])] * 20)) == set()
+
+
 def test_questions_without_windows(spark):
     around = "He asked: {} Nobody knew.".format
     for item in ("What is the capital of France?", "Who wrote Hamlet?", "法国的首都是哪里？", "The Old Man And The Sea By Ernest Hemingway", "1 2 3 5 8 13 21 34 55"):
