@@ -16,7 +16,8 @@ from obralens.sources.layers import materialize, new_run_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in some language, learnt from those labelled."""
+    """Keep documents written in some language, and label those without a label
+    by what the others teach."""
     return language_id.drop_unknown(docs, language_id.train(docs))
 
 

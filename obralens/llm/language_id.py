@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,12 +185,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _known(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shares = np.concatenate(list(_shares(batch.column("text").to_pylist(), model)))
-        yield batch.filter(pa.array(shares.max(axis=1, initial=0) > 0))
+        texts = batch.column("text").to_pylist()
+        if not model.languages:
+            yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in texts], pa.bool_()))
+            continue
+        shares = np.concatenate(list(_shares(texts, model)))
+        at = batch.schema.get_field_index("lang")
+        if at >= 0:
+            found = pa.array([model.languages[b] for b in shares.argmax(axis=1)], batch.schema.field(at).type)
+            batch = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch.column(at), found))
+        yield batch.filter(pa.array(shares.max(axis=1) > 0))
 
 
 def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without those whose language is ``und``; all columns stay."""
+    """``docs`` without texts that have no letters, hence no language. Where
+    there is a column ``lang``, its nulls become the language with the largest
+    share, unless nothing was learnt. All other columns stay."""
     return docs.mapInArrow(lambda b: _known(b, model), docs.schema)
 
 

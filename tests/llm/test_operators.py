@@ -199,6 +199,14 @@ def test_languages_held_out(spark):
     assert language_id.drop_unknown(spark.createDataFrame(docs, DOCS), model).count() == 4
 
 
+def test_missing_languages_are_filled_in(spark):
+    rows = [(1, "kalomi tenka lomi " * 20, "aa"), (2, "schung eipf ungsch " * 20, "bb"), (3, "eipf schung", None), (4, "12 !", None), (5, None, "aa")]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    kept = lambda d: {r.doc_id: r.lang for r in language_id.drop_unknown(d, language_id.train(d)).collect()}
+    assert kept(docs) == {1: "aa", 2: "bb", 3: "bb"}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {1: None, 2: None, 3: None}
+
+
 def test_template_language():
     run = lambda source, *m: "".join(t for t, _ in chat_template.compile_template(source, ["<|e|>"])(m))
     assert run("{% for m in messages %}{% if loop.first %}^{% endif %}{{ m.a | escape }}{% if not loop.last %},{% endif %}{% endfor %}", {"a": "x"}, {"a": "<|e|>"}) == "^x,<\\|e|>"
