@@ -10,13 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obralens.llm import (decontamination, language_id, minhash, packing, sharding, suffix_dedup, topk_search, url_filter, warc)
+from obralens.llm import (decontamination, language_id, minhash, mixing, packing, sharding, suffix_dedup, topk_search, url_filter, warc)
 from obralens.sources.layers import new_run_dir
 
 #: Sites to take or to leave out; a rule's path is a prefix.
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"), ("com/de/", "block"))
 SHARDS = 24
 NEIGHBOURS, SCALE = 10, 1024
+#: Weights of the sources in a mix, in order of their names, repeating.
+WEIGHTS = (5, 2, 1)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +82,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that largely share their wording."""
     return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how many words of each document a mix of all sources takes."""
+    planned = mixing.plan_copies(table(spark, folder, "documents"), WEIGHTS)
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
