@@ -11,6 +11,10 @@ column inside one task: values are first counted per distinct value, the
 distinct values are spread over a fixed number of ordered buckets, bucket
 totals give each bucket's starting position, and only the bucket holding a
 wanted position is sorted.
+
+Quartiles, fences, boxes, ranges and histograms all derive from such value
+counts. Store ``value_counts`` once and pass it instead of the values: the feeds
+are then read a single time, and hot values cost one row each.
 """
 
 from __future__ import annotations
@@ -50,9 +54,13 @@ def numeric_long(frames: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataF
     return out
 
 
-def numeric_columns(frames: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> list[tuple[str, str]]:
-    """(table, column) pairs that exist, in input order."""
-    return [(t, c) for t, (df, cols) in frames.items() for c in cols if c in df.columns]
+def value_counts(rows: DataFrame, groups: Sequence[str] = GROUP, value: str = "value") -> DataFrame:
+    """Per group, each distinct value and its number of rows in ``times``.
+    Rows counted before are returned as they are, so every statistic below takes
+    either."""
+    if "times" in rows.columns:
+        return rows
+    return rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("times"))
 
 
 def table_shapes(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -121,12 +129,12 @@ def value_at_positions(long: DataFrame, groups: Sequence[str], value: str, targe
     """
     groups = list(groups)
     q = quoted(value)
-    counts = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
+    counts = value_counts(long, groups, value)
     scale = buckets / (2 * LOG_SPAN)
     bucket = (f"CAST(least(greatest(floor((signum({q}) * ln(1D + abs({q})) + {LOG_SPAN}D) * {scale!r}D), 0), "
               f"{buckets - 1}) AS INT)")
     cb = counts.selectExpr("*", f"{bucket} AS __b")
-    btot = cb.groupBy(*groups, "__b").agg(F.sum("__c").alias("__bc"))
+    btot = cb.groupBy(*groups, "__b").agg(F.sum("times").alias("__bc"))
     # At most `buckets` rows per group in this window.
     w = Window.partitionBy(*groups).orderBy("__b")
     bstart = btot.withColumn("__start", F.sum("__bc").over(w) - F.col("__bc"))
@@ -137,8 +145,8 @@ def value_at_positions(long: DataFrame, groups: Sequence[str], value: str, targe
     # One row per wanted position: bounded by groups x targets per group.
     sel = cb.join(F.broadcast(tb), [*groups, "__b"])
     w2 = Window.partitionBy(*groups, "tkey").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = sel.withColumn("__cum", F.col("__start") + F.sum("__c").over(w2))
-    hit = cum.where((F.col("__cum") > pos) & (F.col("__cum") - F.col("__c") <= pos))
+    cum = sel.withColumn("__cum", F.col("__start") + F.sum("times").over(w2))
+    hit = cum.where((F.col("__cum") > pos) & (F.col("__cum") - F.col("times") <= pos))
     return hit.select(*groups, "tkey", F.col(value).alias("value"))
 
 
@@ -151,7 +159,8 @@ def exact_quartiles(long: DataFrame, groups: Sequence[str] = GROUP, value: str =
                     with_median: bool = False) -> DataFrame:
     """groups, n, q1, q3 (and median: mean of the two middle values)."""
     groups = list(groups)
-    sizes = long.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    long = value_counts(long, groups, value)
+    sizes = long.groupBy(*groups).agg(F.sum("times").alias("n"))
     n = F.col("n")
     specs = [("q1", _position(n, 0.25)), ("q3", _position(n, 0.75))]
     if with_median:
@@ -167,23 +176,37 @@ def exact_quartiles(long: DataFrame, groups: Sequence[str] = GROUP, value: str =
     return out
 
 
-def fence_counts(long: DataFrame, quart: DataFrame, k: float = 1.5) -> DataFrame:
-    """Tukey fences from given quartiles and the exact count outside them."""
+def summarize(long: DataFrame, quartiles: DataFrame | None = None, k: float = 1.5) -> DataFrame:
+    """One row per column: number of values, quartiles and median, Tukey fences
+    ``lo`` and ``hi``, values outside them, whisker ends (the extreme values
+    inside), minimum, maximum, and values below 0 and above 100. ``quartiles``
+    may pass others than the exact ones."""
+    counts = value_counts(long)
+    quart = exact_quartiles(counts, with_median=True) if quartiles is None else quartiles
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumns({"lo": F.col("q1") - F.lit(k) * iqr, "hi": F.col("q3") + F.lit(k) * iqr})
-    v = F.col("value")
+    v, times = F.col("value"), F.col("times")
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, times).otherwise(0)).cast("long")
+
     # One row per profiled column.
-    joined = long.join(F.broadcast(fences.select(*GROUP, "lo", "hi")), GROUP)
-    outside = joined.groupBy(*GROUP).agg(F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("n_out"))
-    return fences.join(outside, GROUP).select(
-        *GROUP, F.col("n").cast("long").alias("n"), "q1", "q3", "lo", "hi",
-        F.col("n_out").cast("long").alias("n_out"),
-        (F.col("n_out") / F.col("n") * 100.0).alias("pct_out"))
+    measured = counts.join(F.broadcast(fences.select(*GROUP, "lo", "hi")), GROUP).groupBy(*GROUP).agg(
+        rows((v < F.col("lo")) | (v > F.col("hi"))).alias("n_out"),
+        F.min(F.when(v >= F.col("lo"), v)).alias("whisker_lo"), F.max(F.when(v <= F.col("hi"), v)).alias("whisker_hi"),
+        F.min(v).alias("min"), F.max(v).alias("max"), rows(v < 0).alias("n_below_0"), rows(v > 100).alias("n_above_100"))
+    return fences.join(measured, GROUP)
+
+
+def outlier_report(summary: DataFrame) -> DataFrame:
+    """Fences per column and the count and share of values strictly outside."""
+    return summary.select(*GROUP, F.col("n").cast("long").alias("n"), "q1", "q3", "lo", "hi", "n_out",
+                          (F.col("n_out") / F.col("n") * 100.0).alias("pct_out"))
 
 
 def iqr_outliers(long: DataFrame, k: float = 1.5) -> DataFrame:
     """Exact Tukey fences per column and the count of values strictly outside."""
-    return fence_counts(long, exact_quartiles(long), k)
+    return outlier_report(summarize(long, k=k))
 
 
 def iqr_outliers_approx(long: DataFrame, k: float = 1.5, accuracy: int = 10000) -> DataFrame:
@@ -193,34 +216,18 @@ def iqr_outliers_approx(long: DataFrame, k: float = 1.5, accuracy: int = 10000)
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("qs"))
     quart = q.select(*GROUP, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))
-    return fence_counts(long, quart, k)
+    return outlier_report(summarize(long, quart, k))
 
 
-def range_violations(long: DataFrame, bounded: Sequence[str] = preset.PROGRESS_COLUMNS,
-                     lo: float = 0.0, hi: float = 100.0) -> DataFrame:
-    """Values below ``lo`` per column, and above ``hi`` for ``bounded`` columns."""
-    v = F.col("value")
-    counts = long.groupBy(*GROUP).agg(F.count_if(v < F.lit(lo)).alias("n_negative"),
-                                      F.count_if(v > F.lit(hi)).alias("n_above"))
-    return counts.select(*GROUP, F.col("n_negative").cast("long").alias("n_negative"),
-                         F.when(F.col("column_name").isin(*bounded), F.col("n_above"))
-                         .cast("long").alias("n_above_100"))
+def range_report(summary: DataFrame, bounded: Sequence[str] = preset.PROGRESS_COLUMNS) -> DataFrame:
+    """Values below 0 per column, and above 100 for ``bounded`` columns."""
+    return summary.select(*GROUP, F.col("n_below_0").alias("n_negative"),
+                          F.when(F.col("column_name").isin(*bounded), F.col("n_above_100")).alias("n_above_100"))
 
 
-def box_summary(long: DataFrame, k: float = 1.5, quartiles: DataFrame | None = None) -> DataFrame:
-    """Quartiles, median, whisker ends (extreme values inside the fences),
-    minimum and maximum per column. ``quartiles`` may pass an already
-    computed ``exact_quartiles(long, with_median=True)``."""
-    quart = quartiles if quartiles is not None else exact_quartiles(long, with_median=True)
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.withColumns({"lo": F.col("q1") - F.lit(k) * iqr, "hi": F.col("q3") + F.lit(k) * iqr})
-    v = F.col("value")
-    joined = long.join(F.broadcast(fences.select(*GROUP, "lo", "hi")), GROUP)
-    ends = joined.groupBy(*GROUP).agg(
-        F.min(F.when(v >= F.col("lo"), v)).alias("whisker_lo"),
-        F.max(F.when(v <= F.col("hi"), v)).alias("whisker_hi"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    return fences.join(ends, GROUP).select(*GROUP, "q1", "median", "q3", "whisker_lo", "whisker_hi", "min", "max")
+def box_report(summary: DataFrame) -> DataFrame:
+    """Quartiles, median, whisker ends, minimum and maximum per column."""
+    return summary.select(*GROUP, "q1", "median", "q3", "whisker_lo", "whisker_hi", "min", "max")
 
 
 def histogram(long: DataFrame, bins: int = 60, groups: Sequence[str] = GROUP, value: str = "value",
@@ -231,6 +238,7 @@ def histogram(long: DataFrame, bins: int = 60, groups: Sequence[str] = GROUP, va
     constant group has one bin 0. The maximum falls in the last bin.
     """
     groups = list(groups)
+    long = value_counts(long, groups, value)
     v = F.col(value)
     if lo is None or hi is None:
         # One row per group, bounded by the number of groups profiled.
@@ -243,7 +251,7 @@ def histogram(long: DataFrame, bins: int = 60, groups: Sequence[str] = GROUP, va
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
     b = F.when(width > 0, F.least(F.floor((v - F.col("__lo")) / width), F.lit(bins - 1))).otherwise(F.lit(0))
     counted = (data.withColumn("bin", b.cast("int"))
-               .groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"),
+               .groupBy(*groups, "bin").agg(F.sum("times").alias("n"),
                                              F.first("__lo").alias("__lo"), F.first("__hi").alias("__hi")))
     width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
     bin_lo = F.col("__lo") + F.col("bin") * width

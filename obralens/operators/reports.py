@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens import preset
-from obralens.operators.profiling import histogram, value_at_positions
+from obralens.operators.profiling import histogram, value_at_positions, value_counts
 
 
 def _share(n: str, total) -> F.Column:
@@ -41,22 +41,24 @@ def gap_histogram(gold: DataFrame, bins: int = 60, lo: float = -100.0, hi: float
 def group_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Exact median per group: mean of the two middle values when n is even."""
     groups = list(groups)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    df = value_counts(df, groups, value)
+    sizes = df.groupBy(*groups).agg(F.sum("times").alias("n"))
     n = F.col("n")
     targets = sizes.select(*groups, F.explode(F.array(
         F.struct(F.lit("lo").alias("tkey"), F.floor((n - 1) / 2).cast("long").alias("pos")),
         F.struct(F.lit("hi").alias("tkey"), F.ceil((n - 1) / 2).cast("long").alias("pos")))).alias("t")
     ).select(*groups, "t.tkey", "t.pos")
-    vals = value_at_positions(df.select(*groups, value), groups, value, targets)
+    vals = value_at_positions(df, groups, value, targets)
     med = vals.groupBy(*groups).agg(F.avg("value").alias("median"))
     return sizes.join(med, groups)
 
 
 def median_gap_top_sectors(gold: DataFrame, k: int = 10, lo: float = -100.0, hi: float = 100.0,
                            col: str = "BRECHA", by: str = "SECTOR") -> DataFrame:
-    """Median gap of the k sectors with the most rows having a gap in range."""
-    kept = gold.where(F.col(col).between(lo, hi)).select(by, col)
-    counts = kept.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    """Median gap of the k sectors with the most rows having a gap in range.
+    Stored ``value_counts`` of gold's gaps per sector do as well as gold."""
+    kept = value_counts(gold, [by], col).where(F.col(col).between(lo, hi))
+    counts = kept.groupBy(by).agg(F.sum("times").alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc(by)).limit(k)
     # Only the k chosen groups are searched: a bounded broadcast filter.
     chosen = kept.join(F.broadcast(top.select(by)), by)

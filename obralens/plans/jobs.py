@@ -339,6 +339,12 @@ def _numeric_long(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.numeric_long(profile_frames(read_feeds(spark, folder)))
 
 
+def _number_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each value occurs in each audited column, stored."""
+    counts = profiling.value_counts(_numeric_long(spark, folder))
+    return materialize(counts, os.path.join(new_run_dir(spark, "profile"), "value_counts"))
+
+
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.table_shapes(read_feeds(spark, folder).by_report_name())
 
@@ -348,7 +354,7 @@ def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.iqr_outliers(_numeric_long(spark, folder))
+    return profiling.iqr_outliers(_number_counts(spark, folder))
 
 
 def iqr_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,15 +362,15 @@ def iqr_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.range_violations(_numeric_long(spark, folder))
+    return profiling.range_report(profiling.summarize(_number_counts(spark, folder)))
 
 
 def box_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.box_summary(_numeric_long(spark, folder))
+    return profiling.box_report(profiling.summarize(_number_counts(spark, folder)))
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.histogram(_numeric_long(spark, folder), 60)
+    return profiling.histogram(_number_counts(spark, folder), 60)
 
 
 def yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,7 +446,8 @@ def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_gap_top_sectors(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.median_gap_top_sectors(_gold(spark, folder, False))
+    gaps = profiling.value_counts(_gold(spark, folder, False).where("BRECHA is not null"), ["SECTOR"], "BRECHA")
+    return reports.median_gap_top_sectors(materialize(gaps, os.path.join(new_run_dir(spark, "gaps"), "gaps")))
 
 
 def staleness_thresholds(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from obralens.functions.text import clean_text
 from obralens.operators import profiling, reports
 from obralens.operators.relational import key_overlap
 from obralens.sources.feeds import Feeds
-from obralens.sources.layers import materialize
+from obralens.sources.layers import write_layers
 
 
 def profile_frames(feeds: Feeds) -> dict[str, tuple[DataFrame, list[str]]]:
@@ -47,31 +47,38 @@ def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF,
     """Shapes, missingness, key overlap, outliers, range and date audits,
     distributions and the findings list of the three raw feeds.
 
-    The exact quartiles are computed once and shared by the outlier counts
-    and the box-plot numbers; the findings table is derived from the other
-    result frames. With ``scratch``, the shared results are written there
-    first so that no report recomputes them."""
-    long = profiling.numeric_long(profile_frames(feeds))
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, os.path.join(scratch, name)) if scratch else df
-
-    quart = keep("quartiles", profiling.exact_quartiles(long, with_median=True))
-    # every column, for the findings; the report shows each feed's worst 25
-    missing = keep("missing_profile", profiling.missing_profile(stored_with_numbers(feeds), top=None))
-    overlap = keep("key_overlap", key_overlap(cleaned_keys(feeds)))
-    outliers = keep("iqr_outliers", profiling.fence_counts(long, quart))
-    ranges = keep("range_violations", profiling.range_violations(long))
-    future = keep("future_date_audit", profiling.future_date_audit(feeds.active, as_of=as_of))
-    order = keep("date_order_audit", profiling.date_order_audit(feeds.active))
+    The feeds' numbers are read once into value counts, from which quartiles,
+    fences, ranges, boxes and histograms are derived; the findings table is
+    derived from the other result frames. With ``scratch``, shared results are
+    written there first, independent ones at once, so that no report recomputes
+    them."""
+    def keep(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        if not scratch:
+            return frames
+        paths = {name: os.path.join(scratch, name) for name in frames}
+        write_layers({paths[name]: df for name, df in frames.items()})
+        return {name: feeds.active.sparkSession.read.parquet(path) for name, path in paths.items()}
+
+    shared = keep({
+        "value_counts": profiling.value_counts(profiling.numeric_long(profile_frames(feeds))),
+        # every column, for the findings; the report shows each feed's worst 25
+        "missing_profile": profiling.missing_profile(stored_with_numbers(feeds), top=None),
+        "key_overlap": key_overlap(cleaned_keys(feeds)),
+        "future_date_audit": profiling.future_date_audit(feeds.active, as_of=as_of),
+        "date_order_audit": profiling.date_order_audit(feeds.active),
+    })
+    counts, missing, overlap = shared["value_counts"], shared["missing_profile"], shared["key_overlap"]
+    future, order = shared["future_date_audit"], shared["date_order_audit"]
+    summary = keep({"summary": profiling.summarize(counts)})["summary"]
+    outliers, ranges = profiling.outlier_report(summary), profiling.range_report(summary)
     return {
         "table_shapes": profiling.table_shapes(feeds.by_report_name()),
         "missing_profile": missing.where("rank <= 25"),
         "key_overlap": overlap,
         "iqr_outliers": outliers,
         "range_violations": ranges,
-        "box_summary": profiling.box_summary(long, quartiles=quart),
-        "histogram": profiling.histogram(long),
+        "box_summary": profiling.box_report(summary),
+        "histogram": profiling.histogram(counts),
         "yearly_counts": profiling.yearly_counts(feeds.active),
         "future_date_audit": future,
         "date_order_audit": order,
@@ -82,7 +89,6 @@ def preliminary_profile(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF,
     }
 
 
-
 def gold_report(gold: DataFrame, sample_size: int = 15000, seed: int = 42) -> dict[str, DataFrame]:
     """Problem-category shares, gap histogram and sector medians, staleness
     shares and histogram, and the progress scatter sample."""
