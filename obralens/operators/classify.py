@@ -170,6 +170,25 @@ def anchor_vectors(anchors: Sequence[tuple[str, str]], encoder) -> list[tuple[st
     return [(label, [float(x) for x in vecs[i]]) for i, (label, _) in enumerate(anchors)]
 
 
+def semantic_labels(df: DataFrame, text: str = "ULT_PROBLEMA", rules: Sequence[tuple[str, Sequence[str]]] = preset.PROBLEM_RULES,
+                    anchors: Sequence[tuple[str, str]] = preset.PROBLEM_ANCHORS, k: int = preset.SEMANTIC_TOP_K, encoder=None,
+                    min_similarity: float | None = None) -> DataFrame:
+    """The nearest anchor's ``label`` for the k most frequent texts that no rule labels."""
+    encoder = encoder or HashedNgramEncoder()
+    top = top_unclassified_texts(df, text, rules, k).select(text)
+    vectors = embed_texts(top, text, encoder, "__vec")
+    return nearest_anchor(vectors, "__vec", anchor_vectors(anchors, encoder), "label", "__sim", min_similarity=min_similarity).select(text, "label")
+
+
+def with_category(df: DataFrame, labels: DataFrame, text: str = "ULT_PROBLEMA", out: str = "CATEGORIA_PROBLEMA",
+                  rules: Sequence[tuple[str, Sequence[str]]] = preset.PROBLEM_RULES, fallback: str = preset.FALLBACK_CATEGORY) -> DataFrame:
+    """Rule label, else the text's label in ``labels`` (``semantic_labels``), else ``fallback``."""
+    # Bounded by k rows, so the broadcast size is proven.
+    lookup = F.broadcast(labels.select(F.col(text).alias("__text"), F.col("label").alias("__sem")))
+    joined = df.join(lookup, F.col(text) == F.col("__text"), "left")
+    return joined.withColumn(out, F.coalesce(rule_label(text, rules), F.col("__sem"), F.lit(fallback))).drop("__text", "__sem")
+
+
 def classify_hybrid(df: DataFrame, text: str = "ULT_PROBLEMA", out: str = "CATEGORIA_PROBLEMA",
                     rules: Sequence[tuple[str, Sequence[str]]] = preset.PROBLEM_RULES,
                     anchors: Sequence[tuple[str, str]] = preset.PROBLEM_ANCHORS,
@@ -181,13 +200,4 @@ def classify_hybrid(df: DataFrame, text: str = "ULT_PROBLEMA", out: str = "CATEG
 
     Equal texts always get equal labels.
     """
-    encoder = encoder or HashedNgramEncoder()
-    top = top_unclassified_texts(df, text, rules, k).select(text)
-    vectors = embed_texts(top, text, encoder, "__vec")
-    labelled = nearest_anchor(vectors, "__vec", anchor_vectors(anchors, encoder), "__sem", "__sim",
-                              min_similarity=min_similarity)
-    # Bounded by k rows, so the broadcast size is proven.
-    lookup = F.broadcast(labelled.select(F.col(text).alias("__text"), "__sem"))
-    joined = df.join(lookup, F.col(text) == F.col("__text"), "left")
-    label = F.coalesce(rule_label(text, rules), F.col("__sem"), F.lit(fallback))
-    return joined.withColumn(out, label).drop("__text", "__sem")
+    return with_category(df, semantic_labels(df, text, rules, anchors, k, encoder, min_similarity), text, out, rules, fallback)

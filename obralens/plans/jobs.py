@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from obralens import preset
 from obralens.functions.text import clean_text
-from obralens.operators import classify, cleaning, dimensional, metrics, monitoring, profiling, relational, reports
-from obralens.plans import medallion
+from obralens.operators import classify, cleaning, dimensional, learned_categories, metrics, monitoring, profiling, relational, reports, word_vectors
+from obralens.plans import deliveries, medallion
 from obralens.plans.reporting import stacked, cleaned_keys, gold_report as gold_report_frames
 from obralens.plans.reporting import preliminary_profile as profile_frames_all
 from obralens.plans.reporting import profile_frames, stored_with_numbers
@@ -543,6 +543,11 @@ def top_unclassified_texts(spark: SparkSession, folder: str) -> DataFrame:
     return classify.top_unclassified_texts(_problems(spark, folder))
 
 
+def _encoder(spark: SparkSession, folder: str) -> word_vectors.WordVectorEncoder:
+    """Word vectors learnt from all problem texts."""
+    return word_vectors.learn_encoder(_problems(spark, folder), "ULT_PROBLEMA", os.path.join(new_run_dir(spark, "words"), "counts"))
+
+
 def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors for the frequent unlabelled texts and the category anchors."""
     top = classify.top_unclassified_texts(_problems(spark, folder)).select(
@@ -550,7 +555,7 @@ def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("ULT_PROBLEMA").alias("text"), F.col("n"))
     anchors = spark.createDataFrame([("anchor", label, sentence, 0) for label, sentence in preset.PROBLEM_ANCHORS],
                                     "kind string, label string, text string, n long")
-    return classify.embed_texts(top.unionByName(anchors), "text")
+    return classify.embed_texts(top.unionByName(anchors), "text", _encoder(spark, folder))
 
 
 def nearest_anchor(spark: SparkSession, folder: str) -> DataFrame:
@@ -567,5 +572,17 @@ def nearest_anchor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_hybrid(spark: SparkSession, folder: str) -> DataFrame:
-    return classify.classify_hybrid(_problems(spark, folder)).select(REC, "ULT_PROBLEMA", "CATEGORIA_PROBLEMA")
+    return classify.classify_hybrid(_problems(spark, folder), encoder=_encoder(spark, folder)).select(REC, "ULT_PROBLEMA", "CATEGORIA_PROBLEMA")
+
+
+def learn_problem_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for every problem text, learnt from those with a keyword."""
+    return learned_categories.learn_categories(_problems(spark, folder))
+
+
+# --- deliveries --------------------------------------------------------------
+
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every CSV delivery brought: repeats, damaged records, new codes."""
+    return deliveries.delivery_report(read_table(spark, folder, "feed_files"))
 

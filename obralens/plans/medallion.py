@@ -18,7 +18,7 @@ from obralens import preset
 from obralens.functions import text as T
 from obralens.functions.dates import null_after_year_sql, whole_days_sql
 from obralens.operators import cleaning, metrics
-from obralens.operators.classify import classify_hybrid
+from obralens.operators.classify import classify_hybrid, with_category
 from obralens.operators.dimensional import (
     assert_unique,
     build_fact,
@@ -59,14 +59,17 @@ def project_master(active: DataFrame, closed: DataFrame) -> DataFrame:
 
 
 def tracking_enrichment(tracking: DataFrame, classify: bool = True, encoder=None,
-                        k: int = preset.SEMANTIC_TOP_K) -> DataFrame:
+                        k: int = preset.SEMANTIC_TOP_K, labels: DataFrame | None = None) -> DataFrame:
     """Tracking columns joined onto projects, cleaned, with accrual months
-    parsed and, with ``classify``, the problem category (else null)."""
+    parsed and, with ``classify``, the problem category (else null). ``labels``
+    may pass the semantic labels of a larger table of texts."""
     cols = [c for c in preset.TRACKING_COLUMNS if c in tracking.columns]
     months = [c for c in preset.YEAR_MONTH_COLUMNS if c in cols]
     exprs = [f"{T.clean_text_sql(T.quoted(c))} AS {T.quoted(c)}" for c in cols]
     exprs += [f"{T.parse_year_month_sql(T.clean_text_sql(T.quoted(c)))} AS {T.quoted('FEC_' + c)}" for c in months]
     trk = tracking.selectExpr(*exprs)
+    if labels is not None:
+        return with_category(trk, labels)
     if classify:
         return classify_hybrid(trk, "ULT_PROBLEMA", "CATEGORIA_PROBLEMA", k=k, encoder=encoder)
     return trk.selectExpr("*", "CAST(NULL AS STRING) AS CATEGORIA_PROBLEMA")
@@ -85,7 +88,7 @@ def allow_wide_plans(spark) -> None:
 
 
 def build_silver(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF, classify: bool = True, encoder=None,
-                 k: int = preset.SEMANTIC_TOP_K, future_years: int = 10) -> DataFrame:
+                 k: int = preset.SEMANTIC_TOP_K, future_years: int = 10, labels: DataFrame | None = None) -> DataFrame:
     """Silver: every active and closed row, cleaned, imputed, enriched with
     its tracking rows (k matches give k rows), typed.
 
@@ -95,11 +98,12 @@ def build_silver(feeds: Feeds, as_of: datetime = preset.DEFAULT_AS_OF, classify:
     nulled, and numbers read. All of it is one projection after the join.
 
     With ``classify=False`` the category is null; the star fact does not
-    depend on it, so fact-only reports skip the encoder.
+    depend on it, so fact-only reports skip the encoder. ``labels`` may pass
+    stored semantic labels (see ``classify.semantic_labels``).
     """
     allow_wide_plans(feeds.active.sparkSession)
     master = project_master(feeds.active, feeds.closed)
-    trk = tracking_enrichment(feeds.tracking, classify, encoder, k)
+    trk = tracking_enrichment(feeds.tracking, classify, encoder, k, labels)
     joined = enrich_left(master, trk, preset.KEY)
     joined = cleaning.coalesce_preferred(joined, "AVANCE_FISICO")
     limit = as_of.year + future_years

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obralens import preset
-from obralens.functions.text import quoted
-from obralens.sources.csv_files import normalize_frame_headers, read_raw_csv
+from obralens.sources.csv_files import frame_names, read_raw_csv
 
 
 @dataclass(frozen=True)
@@ -42,13 +41,13 @@ def read_feeds(spark: SparkSession, folder: str, active: str = preset.TABLE_ACTI
 def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
     """One feed from a headed CSV file: names normalised, every value text,
     empty text null. A file without a column of source lines gets one that
-    numbers its records. Where records end in CRLF, Spark reads a CRLF inside a
-    value as LF."""
-    raw = normalize_frame_headers(read_raw_csv(spark, path))
-    line = next((c for c in raw.columns if c.lower() == preset.RECORD_ID), None)
-    values = raw.selectExpr(*[f"nullif({quoted(c)}, '') AS {quoted(preset.RECORD_ID if c == line else c)}" for c in raw.columns])
-    # One task reads a file whose values may hold line breaks, so the numbers follow its records.
-    return values if line else values.withColumn(preset.RECORD_ID, (F.monotonically_increasing_id() + 1).cast("string"))
+    numbers its records."""
+    raw = read_raw_csv(spark, path, line_column=preset.RECORD_ID)
+    names = frame_names(raw.columns[:-1])
+    line = next((c for c in names if c.lower() == preset.RECORD_ID), None)
+    if line:
+        return raw.toDF(*names, "record number").drop("record number").withColumnRenamed(line, preset.RECORD_ID)
+    return raw.toDF(*names, preset.RECORD_ID).withColumn(preset.RECORD_ID, F.col(preset.RECORD_ID).cast("string"))
 
 
 def read_csv_feeds(spark: SparkSession, active: str, closed: str, tracking: str) -> Feeds:

@@ -46,6 +46,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_layer(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

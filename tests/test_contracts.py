@@ -7,10 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from obralens.functions import text
+from obralens.functions import csv_text, text
 from obralens.operators import classify, metrics, profiling, reports
 from obralens.plans.reporting import stacked
-from obralens.sources.csv_files import split_records
 from obralens.streaming.deliveries import DELIVERY_SCHEMA, read_deliveries, start_ingest
 
 
@@ -45,10 +44,16 @@ def test_nearest_anchor_takes_any_number_of_labels(spark):
     assert got == {0: "L0", 7: "L7", 1099: "L1099"}
 
 
-def test_csv_fields_of_any_length_and_lone_carriage_returns():
+def test_csv_text_is_cut_into_records_and_fields(spark):
     long = "x" * 200_000
-    assert split_records(f'a,b\r\n"{long}",1\n') == [["a", "b"], [long, "1"]]
-    assert split_records('a\rb,c\n1,"2\r\n3"\n') == [["a\rb", "c"], ["1", "2\r\n3"]]
+    cases = [(f'a,b\r\n"{long}",1\n', [["a", "b"], [long, "1"]]),
+             ('a\rb,c\n1,"2\r\n3"\n', [["a\rb", "c"], ["1", "2\r\n3"]]),
+             ('"""q""",""\n\n\r\n,"a,""b""\n",\n""\nx"y,z', [['"q"', ""], ["", 'a,"b"\n', ""], [""], ['x"y,z']]),
+             ("a" + "\n" * 5 + '"' + '""' * 50_000 + '"', [["a"], ['"' * 50_000]]),
+             ("", []), ('"open\n,', [["open\n,"]])]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = frame.select("i", F.transform(csv_text.records(F.col("t")), csv_text.fields)).collect()
+    assert {r[0]: r[1] for r in got} == {i: want for i, (_, want) in enumerate(cases)}
 
 
 def test_stacked_reports_keep_their_rows(spark):

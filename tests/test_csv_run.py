@@ -7,6 +7,7 @@ import random
 import pytest
 
 from obralens.plans.runner import run_layers
+from obralens.sources.csv_files import read_raw_csv
 from obralens.sources.feeds import Feeds, read_csv_feed, read_csv_feeds, read_feeds
 from obralens.sources.layers import new_run_dir
 
@@ -20,14 +21,33 @@ def write_file(path, header, rows, end="\r\n"):
     return path
 
 
-@pytest.mark.parametrize(("end", "inside"), [("\n", "x\r\ny"), ("\r\n", "x\ny")])
-def test_values_never_shift_other_columns(spark, end, inside):
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_values_never_shift_other_columns(spark, end):
     # Made up: every character that has a meaning in CSV files, inside values.
     rows = [["1", 'a, "b"', "x\r\ny"], ["2", "  padded ", ""], ["3", "x\ny\rz", "#,"]]
     path = write_file(new_run_dir(spark, "csv") + "/one.csv", ["codigo unico", "Año obra", "nota"], rows, end)
     feed = read_csv_feed(spark, path)
     assert feed.columns == ["CODIGO_UNICO", "AÑO_OBRA", "NOTA", "src_line"]
-    assert [tuple(r) for r in feed.collect()] == [("1", 'a, "b"', inside, "1"), ("2", "  padded ", None, "2"), ("3", "x\ny\rz", "#,", "3")]
+    assert [tuple(r) for r in feed.collect()] == [("1", 'a, "b"', "x\r\ny", "1"), ("2", "  padded ", None, "2"), ("3", "x\ny\rz", "#,", "3")]
+
+
+@pytest.mark.parametrize("chunk_size", [1, 40, 1_000_000])
+def test_many_tasks_read_one_file(spark, chunk_size):
+    # Made up: most values hold line breaks, some of them many, so splits and chunks start inside values.
+    r = random.Random(chunk_size)
+    rows = [[str(i), "".join(r.choice(["\n", "é,", '"', "\r\n", "abc"]) for _ in range(r.choice([0, 3, 30]))), "z" if i % 3 else ""] for i in range(400)]
+    path = write_file(new_run_dir(spark, "csv") + "/one.csv", ["id", "note, long", "id"], rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        feed = read_raw_csv(spark, path, "line", chunk_size)
+        assert feed.columns == ["id", "note, long", "id", "line"]
+        got = sorted(map(tuple, feed.collect()), key=lambda x: x[3])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [list(x[:3]) for x in got] == [[v or None for v in row] for row in rows]
+    assert len({x[3] for x in got}) == len(rows)
 
 
 def test_csv_files_give_the_fact_of_the_stored_feeds(spark, data_root):
