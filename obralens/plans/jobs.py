@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from obralens import preset
 from obralens.functions.text import clean_text
-from obralens.operators import classify, cleaning, dimensional, learned_categories, metrics, monitoring, profiling, relational, reports, word_vectors
+from obralens.operators import classify, cleaning, dimensional, learned_categories, metrics, monitoring, portfolio, profiling, relational, reports, word_vectors
 from obralens.plans import deliveries, medallion
 from obralens.plans.reporting import stacked, cleaned_keys, gold_report as gold_report_frames
 from obralens.plans.reporting import preliminary_profile as profile_frames_all
@@ -511,10 +511,37 @@ def gap_by_start_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.gap_by_start_cohort(star.fact, star.dim_calendar)
 
 
+def _projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's first gold row, stored."""
+    projects = relational.first_in_star_order(medallion.banded_gold(_gold(spark, folder, False)))
+    return materialize(projects, os.path.join(new_run_dir(spark, "projects"), "projects"))
+
+
 def schedule_overruns(spark: SparkSession, folder: str) -> DataFrame:
     """Planned against real duration of finished works."""
-    projects = relational.first_in_star_order(medallion.banded_gold(_gold(spark, folder, False)))
-    return monitoring.schedule_overruns(materialize(projects, os.path.join(new_run_dir(spark, "projects"), "projects")), AS_OF)
+    return monitoring.schedule_overruns(_projects(spark, folder), AS_OF)
+
+
+def open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Open projects per sector and year, and how old they are."""
+    return portfolio.open_backlog(_projects(spark, folder), last_year=AS_OF.year - 1)
+
+
+def critical_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells where critical projects cluster."""
+    return portfolio.critical_hotspots(_projects(spark, folder))
+
+
+def estimate_missing_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated physical progress of all active projects."""
+    return portfolio.estimate_missing_progress(_projects(spark, folder))
+
+
+def coverage_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether projects with a known gap represent all projects."""
+    star = _star(spark, folder)
+    named = relational.star_join(star.fact, [(star.dim_institution, "SK_Institucion", ["SECTOR", "NIVEL"]), (star.dim_location, "SK_Ubicacion", ["DEPARTAMENTO"])])
+    return portfolio.coverage_bias(named, {c: c for c in (preset.LIFECYCLE, "SECTOR", "NIVEL", "DEPARTAMENTO", "RANGO_COSTO")})
 
 
 def bottleneck_scorecard(spark: SparkSession, folder: str) -> DataFrame:
