@@ -8,10 +8,12 @@ a band of coordinates are candidates.
 Documents with equal sets are one node. In every band bucket the candidates are
 compared with one pivot instead of with each other. Since one minus the
 similarity is a metric, this also decides most of the other pairs: texts close
-to the pivot can't be linked with one that is far from it. What stays undecided
-gets further pivots, until no pair of a bucket is open. After the first,
-shingles that no other open text has are counted: they bound what a text can
-share with any other, which settles edited copies that are linked with nothing.
+to the pivot can't be linked with one that is far from it. After the first
+pivot, shingles that no other open text has are counted: they bound what a text
+can share with any other, which settles edited copies that are linked with
+nothing. What is still open after a second pivot are families of texts that
+consist of each other's wording. Tasks compare them block by block through an
+index of their shingles and return groups, not pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from obralens.llm.components import components
 from obralens.llm.shingles import Shingler, mix
-from obralens.llm.steps import free_shuffles
+from obralens.llm.steps import free_shuffles, small_batches
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
@@ -38,8 +40,14 @@ BANDS, ROWS = 100, 7
 #: Documents compared with one pivot in one task.
 PER_TASK = 20_000
 
-#: Rounds with one pivot a bucket; then ever more, for buckets of unlike texts.
-SINGLE_PIVOTS = 2
+#: Rounds with one pivot a bucket.
+PIVOTS = 2
+
+#: Shingles of a family's texts on one side of a comparison.
+BLOCK = 2_000_000
+
+#: Texts sent to Python at once.
+TEXTS_AT_ONCE = 2000
 
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -129,59 +137,109 @@ def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return ordered.select("pivot", "doc", "text").mapInArrow(_compare, "pivot long, doc long, both long, either long")
 
 
+def group_similar(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> np.ndarray:
+    """The groups that links between ``left`` and ``right`` (or within ``left``)
+    make: for each set, left ones first, the place of the first set of its group."""
+    others = left if right is None else right
+    offset = 0 if right is None else len(left)
+    sizes = np.array([len(found) for found in others])
+    shingles, owners = np.concatenate(others), np.repeat(np.arange(len(others)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    groups = np.arange(len(left) + (0 if right is None else len(right)))
+    for i, found in enumerate(left):
+        first, end = np.searchsorted(shingles, found, "left"), np.searchsorted(shingles, found, "right")
+        times = end - first
+        places = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        both = np.bincount(owners[places], minlength=len(others))
+        linked = np.nonzero(100 * both >= percent * (len(found) + sizes - both))[0] + offset
+        joined = np.unique(np.append(groups[linked], groups[i]))
+        if len(joined) > 1:
+            groups[np.isin(groups, joined)] = joined[0]
+    return groups
+
+
+def _link_blocks(percent: int):
+    def link(table: pa.Table) -> pa.Table:
+        first, docs = table.column("first").to_numpy(), table.column("doc").to_numpy()
+        sets = list(Shingler().sets(table.column("text").to_pylist()))
+        left, right = np.nonzero(first)[0], np.nonzero(~first)[0]
+        groups = group_similar([sets[i] for i in left], [sets[i] for i in right] if len(right) else None, percent)
+        ordered = docs[np.concatenate([left, right])]
+        return pa.table({"a": ordered, "b": ordered[groups]})
+
+    return link
+
+
+def _family_links(members: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
+    """Links (a, b) that join all ``members`` (bucket, doc, n) which are linked.
+    Texts that share buckets, directly or through others, are a family. Large
+    families are dealt into blocks, and each pair of blocks is one task."""
+    starts = members.groupBy("bucket").agg(F.min("doc").alias("b"))
+    families = components(members.join(starts, "bucket").select(F.col("doc").alias("a"), "b").distinct(), f"{run_dir}/families")
+    sized = families.select(F.col("node").alias("doc"), F.col("component").alias("family")).join(members.select("doc", "n").distinct(), "doc")
+    blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    placed = sized.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+    tasks = placed.select("doc", "family", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    tasks = tasks.select("doc", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") <= F.col("other")).alias("first"))
+    return tasks.join(texts, "doc").select("family", "i", "j", "first", "doc", "text").groupBy("family", "i", "j").applyInArrow(_link_blocks(percent), "a long, b long").where("a != b")
+
+
 def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: str) -> DataFrame:
     """``node`` and ``component`` of all ``members`` (bucket, doc, n) that are
     linked: similar by ``percent`` or more, directly or through others.
 
-    Every round compares the members of each bucket with a pivot of the group
-    that has the fewest there, and joins the groups that turn out linked. A
-    bucket is settled once its members are one group or no pair is open.
+    Two rounds compare the members of each bucket with a pivot of the group that
+    has the fewest there, and join the groups that turn out linked. A bucket is
+    settled once its members are one group or no pair is open. What stays open
+    is compared family by family.
     """
     spark = members.sparkSession
     limit = 1 - percent / 100
     similar = F.coalesce(F.lit(100) * F.col("both") >= F.lit(percent) * F.col("either"), F.lit(False))
-    known = spark.createDataFrame([], "pivot long, doc long, both long, either long")
     groups = spark.createDataFrame([], "node long, component long")
     members = members.withColumn("common", F.col("n"))
-    turn = 0
-    while True:
-        turn += 1
-        pivots_each = 1 if turn <= SINGLE_PIVOTS else 4 ** (turn - SINGLE_PIVOTS)
+
+    def joined(links: DataFrame, name: str) -> DataFrame:
+        """The groups so far, joined by further links."""
+        return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), f"{run_dir}/{name}")
+
+    for turn in range(PIVOTS + 1):
         grouped = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", "n", "common", F.coalesce("component", "doc").alias("group"))
         open_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("bucket")
         with free_shuffles(spark):
             members = materialize(grouped.join(open_buckets, "bucket"), f"{run_dir}/members-{turn}")
-            if turn > 1:
+            if turn:
                 members = materialize(_linkable(members, texts, percent), f"{run_dir}/linkable-{turn}")
         if members.isEmpty():
             return groups
+        if turn == PIVOTS:
+            with free_shuffles(spark):
+                return joined(materialize(_family_links(members, texts, percent, run_dir), f"{run_dir}/family-links"), "groups")
+
         fewest = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "doc"))
-        pivots = (members.join(fewest, ["bucket", "group"]).withColumn("rank", rank).where(F.col("rank") <= pivots_each)
-                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("common").alias("pivot_common"), F.col("group").alias("pivot_group")))
+        pivots = (members.join(fewest, ["bucket", "group"]).withColumn("rank", rank).where("rank = 1")
+                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("common").alias("pivot_common"), F.col("group").alias("pivot_group"), "size"))
         pivots = materialize(pivots, f"{run_dir}/pivots-{turn}")
         # at best, all that the poorer one has in common with others is in both
         most = F.least("common", "pivot_common")
         may_link = F.lit(100) * most >= F.lit(percent) * (F.col("n") + F.col("pivot_n") - most)
         tried = members.join(pivots, "bucket").where("group != pivot_group")
-        pairs = tried.where(may_link).select("pivot", "doc").distinct().join(known, ["pivot", "doc"], "left_anti")
+        pairs = materialize(tried.where(may_link).select("pivot", "doc").distinct(), f"{run_dir}/pairs-{turn}")
         with free_shuffles(spark):
-            new = materialize(_similarities(materialize(pairs, f"{run_dir}/pairs-{turn}"), texts), f"{run_dir}/similarities-{turn}")
-        known = known.unionByName(new)
-        groups = components(known.where(similar).select(F.col("pivot").alias("a"), F.col("doc").alias("b")), f"{run_dir}/groups-{turn}")
+            known = materialize(_similarities(pairs, texts), f"{run_dir}/similarities-{turn}")
+        groups = joined(known.where(similar).select(F.col("pivot").alias("a"), F.col("doc").alias("b")), f"groups-{turn}")
 
         rest = members.join(pivots.select("bucket", F.col("pivot").alias("doc")), ["bucket", "doc"], "left_anti")
-        if pivots_each == 1:
-            least_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-            apart = (tried.join(known, ["pivot", "doc"], "left").withColumn("linked", similar)
-                     .withColumn("apart", F.coalesce(1 - F.col("both") / F.col("either"), least_apart)))
-            others = apart.groupBy("bucket").agg(F.min(F.when(~F.col("linked"), F.col("apart"))).alias("nearest"))
-            settled = (apart.where("linked").join(others, "bucket")
-                       .where(F.col("nearest").isNull() | (F.col("nearest") > F.col("apart") + limit + 1e-9)).select("bucket", "doc"))
-            # members of the pivot's own group weren't compared with it, so nothing is settled against them
-            alone = pivots.join(members.groupBy("bucket", F.col("group").alias("pivot_group")).agg(F.count("*").alias("size")), ["bucket", "pivot_group"]).where("size = 1")
-            rest = rest.join(settled.join(alone.select("bucket"), "bucket"), ["bucket", "doc"], "left_anti")
-        members = rest.select("bucket", "doc", "n", "common")
+        least_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
+        apart = (tried.join(known, ["pivot", "doc"], "left").withColumn("linked", similar)
+                 .withColumn("apart", F.coalesce(1 - F.col("both") / F.col("either"), least_apart)))
+        others = apart.groupBy("bucket").agg(F.min(F.when(~F.col("linked"), F.col("apart"))).alias("nearest"))
+        # members of the pivot's own group weren't compared with it, so nothing is settled against them
+        settled = (apart.where("linked and size = 1").join(others, "bucket")
+                   .where(F.col("nearest").isNull() | (F.col("nearest") > F.col("apart") + limit + 1e-9)).select("bucket", "doc"))
+        members = rest.join(settled, ["bucket", "doc"], "left_anti").select("bucket", "doc", "n", "common")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -198,7 +256,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark: SparkSession = docs.sparkSession
     run_dir = new_run_dir(spark, "near-duplicates")
     rows = docs.select("doc_id", "text")
-    with free_shuffles(spark):
+    with free_shuffles(spark), small_batches(spark, TEXTS_AT_ONCE):
         signed = materialize(rows.mapInArrow(_signatures, "doc_id long, n_shingles long, fingerprint binary, bands array<long>"), f"{run_dir}/signatures")
         sets = materialize(signed.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
                            .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), f"{run_dir}/sets")
@@ -207,7 +265,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         members = materialize(members.join(shared, "bucket"), f"{run_dir}/members")
         involved = materialize(members.select("doc").distinct(), f"{run_dir}/involved")
         texts = materialize(rows.withColumnRenamed("doc_id", "doc").join(involved, "doc").dropDuplicates(["doc"]), f"{run_dir}/texts")
-    linked = link_members(members, texts, percent, run_dir)
+        linked = link_members(members, texts, percent, run_dir)
     groups = sets.select("fingerprint", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select(
         "fingerprint", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")

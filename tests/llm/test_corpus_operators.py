@@ -74,6 +74,23 @@ def test_near_duplicates(frame, docs):
     assert got == want and len({c for _, c in want.values()}) < len(want) - 8
 
 
+@pytest.mark.parametrize("block", [100, 10 ** 6])
+def test_families_of_near_copies(spark, monkeypatch, block):
+    # Made up: a text edited again and again; some versions are linked, most only with a few others.
+    r = random.Random(block)
+    words = [f"w{r.randrange(10 ** 6)}" for _ in range(300)]
+    docs = []
+    for i in range(150):
+        edited = list(words if i % 3 else docs[-1][1].split() if docs else words)
+        for _ in range(r.choice([1, 5, 9, 14])):
+            edited[r.randrange(len(edited))] = f"e{r.randrange(10 ** 6)}"
+        docs.append((i, " ".join(edited)))
+    monkeypatch.setattr(minhash, "BLOCK", block * 30)
+    got = {x.doc_id: (x.n_shingles, x.component_id) for x in minhash.near_duplicates(spark.createDataFrame(docs, DOCS).repartition(4)).collect()}
+    want = brute_force.near_duplicates(docs)
+    assert got == want and 10 < len({c for _, c in want.values()}) < 140
+
+
 def test_bands_hardly_miss_a_pair_at_the_threshold():
     assert (1 - 0.75 ** minhash.ROWS) ** minhash.BANDS < 1e-6
 
