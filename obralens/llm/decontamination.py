@@ -2,7 +2,9 @@
 
 Texts are turned into templates: numbers, measuring units and names give way
 to typed placeholders, all else is lower-cased without punctuation. Windows of
-template words are hashed and joined with those of the benchmark. Where they
+template words are hashed and joined with those of the benchmark; a Bloom filter
+passes on the few documents that may have one, so other texts never leave the
+scan. Where windows
 match, the placeholders' values are compared: windows count if they are literal
 copies or replace each value as most matching windows around them do.
 
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obralens.llm.steps import free_shuffles
+from obralens.llm.url_filter import MAX_BLOCKS
 from obralens.sources.layers import materialize, new_run_dir
 
 #: Template words in a window.
@@ -83,6 +86,33 @@ def _windows(words: Column) -> Column:
     return _bound(words, lambda w: _hashes(w, WINDOW))
 
 
+def _mask(window: Column) -> Column:
+    """Four of the 64 bits of a block, by a window's hash."""
+    mask = F.lit(0).cast("long")
+    for shift in (40, 46, 52, 58):
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(window, shift).bitwiseAND(F.lit(63)).cast("int")))
+    return mask
+
+
+def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that may have a window whose
+    ``hash`` is wanted: all that have one, and about one other in a thousand."""
+    # Four blocks a window, since a text has hundreds of chances; at most 8 MB.
+    blocks = min(MAX_BLOCKS, 1 << (4 * wanted.count()).bit_length())
+    spark = docs.sparkSession
+    set_bits = wanted.select(F.pmod("hash", F.lit(blocks)).alias("block"), _mask(F.col("hash")).alias("bits"))
+    unset = spark.range(blocks).select(F.col("id").alias("block"), F.lit(0).cast("long").alias("bits"))
+    words = set_bits.unionAll(unset).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    bloom = words.agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "bits"))), lambda w: w["bits"]).alias("bloom"))
+
+    def may_be_wanted(window: Column) -> Column:
+        bits = F.element_at("bloom", (F.pmod(window, F.lit(blocks)) + 1).cast("int"))
+        return (bits != 0) & (bits.bitwiseAND(_mask(window)) == _mask(window))
+
+    windows = _windows(_array(template(plain_words(F.col("text")))))
+    return docs.where("doc_id is not null").select("doc_id", "text").crossJoin(F.broadcast(bloom)).where(F.exists(windows, may_be_wanted)).select("doc_id", "text")
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which of ``docs`` (doc_id, text) hold a question of ``benchmark``
     (item_id, text).
@@ -107,12 +137,11 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = materialize(questions.select("hash").distinct().coalesce(1), f"{run_dir}/wanted")
 
     with free_shuffles(docs.sparkSession):
+        possible = materialize(_possible(docs, wanted), f"{run_dir}/possible")
         words = _array(template(plain_words(F.col("text"))))
-        hits = (docs.where("doc_id is not null").select("doc_id", F.posexplode(_windows(words)).alias("doc_at", "hash"))
-                .join(wanted, "hash", "left_semi"))
+        hits = possible.select("doc_id", F.posexplode(_windows(words)).alias("doc_at", "hash")).join(wanted, "hash", "left_semi")
         hits = materialize(hits, f"{run_dir}/hits")
-        found = materialize(docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
-                            .dropDuplicates(["doc_id"]), f"{run_dir}/found")
+        found = materialize(possible.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{run_dir}/found")
 
     # windows in line: the same distance between their places in both texts
     lines = (hits.distinct().join(questions, "hash").groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
