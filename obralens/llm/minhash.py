@@ -37,6 +37,9 @@ from obralens.sources.layers import materialize, new_run_dir
 #: (0.2 % a band).
 BANDS, ROWS = 100, 7
 
+#: Shingles permuted at once: few enough for a processor's cache.
+AT_ONCE = 256
+
 #: Documents compared with one pivot in one task.
 PER_TASK = 20_000
 
@@ -55,8 +58,8 @@ def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     scattered = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
     shifts = np.arange(size, dtype=np.uint32)[:, None]
     least = np.full(size, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(scattered), 2048):
-        x = scattered[None, i:i + 2048] + shifts
+    for i in range(0, len(scattered), AT_ONCE):
+        x = scattered[None, i:i + AT_ONCE] + shifts
         x ^= x >> np.uint32(16)
         x *= np.uint32(0x85EBCA6B)
         x ^= x >> np.uint32(13)
