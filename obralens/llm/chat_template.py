@@ -86,11 +86,9 @@ def _expression(source: str):
         if not tokens:
             raise TemplateError(f"{source!r} ends too early")
         t = tokens.pop(0)
-        if t == "not":
-            return Call("not", [operand()])
         if t[0] in "\"'":
             value = Text(t[1:-1].replace("\\n", "\n"))
-        elif t[0].isalpha() or t[0] == "_":
+        elif (t[0].isalpha() or t[0] == "_") and t != "not":
             value = Name(tuple(t.split(".")))
         else:
             raise TemplateError(f"unexpected {t!r}")
@@ -101,12 +99,21 @@ def _expression(source: str):
             value = Call("escape", [value])
         return value
 
-    tree = operand()
-    while tokens:
-        op = tokens.pop(0)
-        if op not in ("+", "==", "!="):
-            raise TemplateError(f"unexpected {op!r}")
-        tree = Call(op, [tree, operand()])
+    def joined(part: Callable, ops: Sequence[str]):
+        tree = part()
+        while tokens and tokens[0] in ops:
+            tree = Call(tokens.pop(0), [tree, part()])
+        return tree
+
+    def test():
+        if tokens[:1] == ["not"]:
+            del tokens[0]
+            return Call("not", [test()])
+        return joined(lambda: joined(operand, ["+"]), ["==", "!="])
+
+    tree = test()
+    if tokens:
+        raise TemplateError(f"unexpected {tokens[0]!r}")
     return tree
 
 
@@ -174,6 +181,8 @@ def fold(node, escaper: Escaper):
 def _fold_all(nodes: list, escaper: Escaper) -> list:
     out: list = []
     for node in (fold(n, escaper) for n in nodes):
+        if isinstance(node, Text):
+            node = Text(str(node.value))
         if isinstance(node, Block) and node.kind == "if" and isinstance(node.test, Text):
             kept = node.body if node.test.value else node.other or []
         else:
@@ -204,7 +213,8 @@ def _renderer(node, escaper: Escaper, learnt: bool) -> Callable[[dict], Iterator
         value = _value(node, escaper)
 
         def one(names: dict) -> Iterator[Piece]:
-            yield value(names), learnt
+            found = value(names)
+            yield str(found) if isinstance(found, bool) else found, learnt
         return one
 
     learnt = learnt or node.kind == "generation"

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obralens.llm.steps import free_shuffles
+from obralens.llm.steps import free_name, free_shuffles
 from obralens.llm.url_filter import MAX_BLOCKS
 from obralens.sources.layers import materialize, new_run_dir
 
@@ -205,5 +205,6 @@ def _agreeing() -> Column:
 
 def drop_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a question; all columns stay."""
-    found = find_questions(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    name = free_name(docs, "found")
+    found = find_questions(docs, benchmark).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(found, F.col("doc_id") == F.col(name), "left_anti")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from obralens.llm.components import components
 from obralens.llm.shingles import Shingler, mix
-from obralens.llm.steps import free_shuffles, small_batches
+from obralens.llm.steps import free_name, free_shuffles, small_batches
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
@@ -278,9 +278,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group; all columns stay."""
-    groups = near_duplicates(docs, percent)
-    dropped = materialize(groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), new_run_dir(docs.sparkSession, "dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    groups, name = near_duplicates(docs, percent), free_name(docs, "dropped")
+    dropped = materialize(groups.where("not kept").select(F.col("doc_id").alias(name)).distinct(), new_run_dir(docs.sparkSession, "dropped"))
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
 ship_by_value(__name__)

@@ -28,6 +28,9 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 #: Tokens packed at once, which bounds a task's memory.
 POOL_TOKENS = 1 << 25
 
+#: Words on which tokenizers differ that keep case or part words otherwise.
+PROBES = ("Hello", "straße", "naïve,", "end.\")", "a-b", "--", "3.5", "don't", "x'")
+
 #: Words whose ids a task remembers, about 200 MB.
 KNOWN_WORDS = 1_000_000
 
@@ -43,11 +46,18 @@ class WordIds(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._model, self._runs = self._tokenizer.model, {}
-        # plain words can skip the normalizer: letters, or other marks than letters, digits and apostrophes
+        # if the tokenizer agrees, plain words skip the normalizer: letters, or other marks than letters, digits and apostrophes
         self._plain = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
         self._bytes = {b: chr(b) for b in [*range(33, 127), *range(161, 173), *range(174, 256)]}
         self._bytes |= {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in self._bytes)}
 
+        if any(self[word] != self._ask(word) for word in PROBES):
+            self._plain = None
+        self.clear()
+
+    def _ask(self, word: str) -> bytes:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _run(self, run: str) -> bytes:
         if (ids := self._runs.get(run)) is None:
             if len(self._runs) >= KNOWN_WORDS:
@@ -57,11 +67,11 @@ class WordIds(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        plain = self._plain.fullmatch(word.lower()) if len(word) < 100 else None
+        plain = self._plain.fullmatch(word.lower()) if self._plain and len(word) < 100 else None
         if plain:
             ids = self._run(plain[1]) + (self._run(plain[2]) if plain[2] else b"")
         else:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._ask(word)
         if len(self) >= KNOWN_WORDS:
             self.clear()
         if len(word) < 100:

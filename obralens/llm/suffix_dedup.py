@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens.llm.shingles import mix
-from obralens.llm.steps import free_shuffles
+from obralens.llm.steps import free_name, free_shuffles
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
@@ -258,7 +258,8 @@ def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 
 def _cut_all(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, int]]:
-    for text, ranges in zip(batch.column("text"), batch.column("_ranges"), strict=True):
+    """Size, remaining bytes and runs removed of each text; the last column holds its ranges."""
+    for text, ranges in zip(batch.column("text"), batch.column(batch.num_columns - 1), strict=True):
         data = (text.as_py() or "").encode()
         yield len(data), *cut(data, [(r["begin"], r["end"]) for r in ranges.as_py() or ()])
 
@@ -272,8 +273,9 @@ def _report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_ranges(docs: DataFrame) -> DataFrame:
     ranges = repeated_ranges(docs, new_run_dir(docs.sparkSession, "repeats"))
-    by_doc = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("begin", "end")).alias("_ranges"))
-    return docs.join(by_doc, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    doc, found = free_name(docs, "doc"), free_name(docs, "ranges")
+    by_doc = ranges.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list(F.struct("begin", "end")).alias(found))
+    return docs.join(by_doc, F.col("doc_id") == F.col(doc), "left").drop(doc)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -296,7 +298,7 @@ def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [left.decode("utf-8", "ignore") if spans else text.as_py() for (_, left, spans), text in zip(cuts, batch.column("text"), strict=True)]
         stays = pa.array([not spans or bool(text.strip()) for (_, _, spans), text in zip(cuts, texts, strict=True)], pa.bool_())
         whole = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-        yield whole.drop_columns(["_ranges"]).filter(stays)
+        yield whole.select(list(range(batch.num_columns - 1))).filter(stays)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:

@@ -233,6 +233,39 @@ def test_template_language():
             chat_template.parse(bad)
 
 
+def test_template_operators_bind_as_usual():
+    run = lambda source, *m: "".join(t for t, _ in chat_template.compile_template(source, [])(m))
+    said = "{% for m in messages %}{% if not m.role == 'user' %}{{ m.text }}{% endif %}{% endfor %}"
+    assert run(said, {"role": "user", "text": "no"}, {"role": "assistant", "text": "yes"}) == "yes"
+    assert run("{% if 'ab' == 'a' + 'b' %}1{% endif %}{% if not 'a' + 'b' != 'ab' %}2{% endif %}a{{ 'b' == 'b' }}") == "12aTrue"
+    assert run("{% for m in messages %}{{ m.a == 'x' }}{% endfor %}", {"a": "x"}) == "True"
+    for bad in ("{{ 'a' not }}", "{{ 'a' == not 'b' }}", "{{ + 'a' }}"):
+        with pytest.raises(chat_template.TemplateError):
+            chat_template.parse(bad)
+
+
+def test_a_tokenizer_that_keeps_case_gives_its_own_ids(tmp_path):
+    # Made up: a vocabulary of single letters, upper and lower case.
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    letters = {c: i for i, c in enumerate(pre_tokenizers.ByteLevel.alphabet())}
+    tokenizer = Tokenizer(models.BPE(vocab=letters, merges=[]))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    path = str(tmp_path / "letters.json")
+    tokenizer.save(path)
+    ids = np.frombuffer(packing.WordIds(path).encode("Hello hello"), "<u4").tolist()
+    assert ids == tokenizer.encode("Hello hello").ids and ids[0] != ids[5]
+
+
+def test_columns_may_have_any_name(spark):
+    names = ("doc", "ranges", "_ranges", "dropped", "_dropped", "found", "_found", "component", "text_")
+    text = " ".join(f"w{i * i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names), (3, "other words " * 9, *names)], DOCS + "".join(f", {n} string" for n in names))
+    bench = spark.createDataFrame([(1, "other words " * 9)], "item_id long, text string")
+    for left, kept in ((suffix_dedup.cut_repeats(docs), {1, 3}), (minhash.drop_near_duplicates(docs), {1, 3}), (decontamination.drop_questions(docs, bench), {1, 2})):
+        rows = left.collect()
+        assert left.columns == docs.columns and {r.doc_id for r in rows} == kept and all(tuple(r)[2:] == names for r in rows)
+
+
 @pytest.mark.parametrize("part_chars", [1, 1_000_000])
 def test_conversations_come_back(spark, part_chars):
     # Made-up turns with control strings in odd places.
