@@ -68,13 +68,13 @@ def test_star_rows(spark, gold):
     assert rows(star.dim_structure) == [(1, unknown, unknown, unknown), (2, "F1", "T1", "M1")]
     assert {(r.CODIGO_UNICO, r.LIFECYCLE, r.TIENE_AVAN_FISICO, r.CATEGORIA_PROBLEMA) for r in star.dim_project.collect()} == {
         ("P1", "ACTIVE", "SI", "PRESUPUESTO"), ("P2", "ACTIVE", "NO", none), ("P3", "CLOSED", none, "OTRO"), (none, "ACTIVE", none, none)}
-    no_dates, no_data = (-1,) * 5, "SIN DATO"
+    no_dates, no_data, mega = (-1,) * 5, "SIN DATO", "MEGAPROYECTO"  # an unknown cost counts as the highest band
     assert {r.SK_Proyecto: tuple(r)[1:] for r in star.fact.collect()} == {
         "P1": (1, 3, 2, 20200101, -1, 20200201, 20200301, 20261202, "ACTIVE", 600000.0, none, 300000.0, 50.0, 20.0, 60.0, 40.0, 30, 31, 29, "CRITICO", "AL DIA", "MEDIANO", none, 0, 0),
-        "P2": (1, 3, 2, *no_dates, "ACTIVE", none, none, none, none, 0.0, none, none, none, none, none, no_data, no_data, no_data, none, 0, none),
-        "P3": (1, 4, 2, *no_dates, "CLOSED", none, none, none, none, 100.0, 100.0, 0.0, none, none, none, "NORMAL", no_data, no_data, none, 0, none),
+        "P2": (1, 3, 2, *no_dates, "ACTIVE", none, none, none, none, 0.0, none, none, none, none, none, no_data, no_data, mega, none, 0, none),
+        "P3": (1, 4, 2, *no_dates, "CLOSED", none, none, none, none, 100.0, 100.0, 0.0, none, none, none, "NORMAL", no_data, mega, none, 0, none),
         # a null place is a row of its dimension, but null finds nothing
-        none: (none, 1, 1, *no_dates, "ACTIVE", none, none, none, none, none, none, none, none, none, none, no_data, no_data, no_data, none, 1, none)}
+        none: (none, 1, 1, *no_dates, "ACTIVE", none, none, none, none, none, none, none, none, none, none, no_data, no_data, mega, none, 1, none)}
     assert rows(coverage) == [("SK_Estructura", 0, 0.0), ("SK_Institucion", 0, 0.0), ("SK_Ubicacion", 1, 25.0)]
 
 
