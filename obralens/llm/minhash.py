@@ -116,13 +116,30 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(times, pa.int64()), pa.array(owners[first])], names=["shingle", "times", "doc"])
 
 
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of ``members`` (bucket, doc, group) that hold several groups.
+    Near copies meet in most of their bands: of buckets with the same documents
+    only one is returned."""
+    same = [F.bit_xor(F.xxhash64("doc", F.lit(salt))).alias(f"held_{salt}") for salt in (1, 2)]
+    held = members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("size"), *same)
+    return held.where("least < most").groupBy("size", "held_1", "held_2").agg(F.min("bucket").alias("bucket")).select("bucket")
+
+
+def _with_facts(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """``members`` with what ``facts`` says of their documents, if anything. A
+    document is joined once, not once for each of its buckets."""
+    own = [F.first(c).alias(c) for c in members.columns if c not in ("bucket", "doc")]
+    once = members.groupBy("doc").agg(*own, F.collect_list("bucket").alias("buckets"))
+    return once.join(facts, "doc", "left").withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+
 def _linkable(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``members`` with ``common``, the number of their shingles that another
     member has too, without those that this keeps from being linked with any
     text of their bucket."""
     found = texts.join(members.select("doc").distinct(), "doc", "left_semi").select("doc", "text").mapInArrow(_occurrences, "shingle long, times long, doc long")
     lone = found.groupBy("shingle").agg(F.sum("times").alias("times"), F.min("doc").alias("doc")).where("times = 1").groupBy("doc").agg(F.count("*").alias("lone"))
-    counted = members.drop("common").join(lone, "doc", "left").withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
+    counted = _with_facts(members, lone).withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
     smallest = counted.groupBy("bucket").agg(F.min("n").alias("smallest"))
     # a partner has at least as many shingles as both share, and as the smallest text of the bucket
     either = F.col("n") + F.greatest("smallest", "common") - F.col("common")
@@ -201,18 +218,18 @@ def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: st
     limit = 1 - percent / 100
     similar = F.coalesce(F.lit(100) * F.col("both") >= F.lit(percent) * F.col("either"), F.lit(False))
     groups = spark.createDataFrame([], "node long, component long")
-    members = members.withColumn("common", F.col("n"))
+    members = members.withColumn("common", F.col("n")).withColumn("group", F.col("doc"))
 
     def joined(links: DataFrame, name: str) -> DataFrame:
         """The groups so far, joined by further links."""
         return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), f"{run_dir}/{name}")
 
     for turn in range(PIVOTS + 1):
-        grouped = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", "n", "common", F.coalesce("component", "doc").alias("group"))
-        open_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("bucket")
-        with free_shuffles(spark):
-            members = materialize(grouped.join(open_buckets, "bucket"), f"{run_dir}/members-{turn}")
-            if turn:
+        if turn:
+            grouped = _with_facts(members, groups.withColumnRenamed("node", "doc")).select("bucket", "doc", "n", "common", F.coalesce("component", "doc").alias("group"))
+            with free_shuffles(spark):
+                grouped = materialize(grouped, f"{run_dir}/grouped-{turn}")
+                members = materialize(grouped.join(_open_buckets(grouped), "bucket"), f"{run_dir}/members-{turn}")
                 members = materialize(_linkable(members, texts, percent), f"{run_dir}/linkable-{turn}")
         if members.isEmpty():
             return groups
@@ -264,7 +281,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         sets = materialize(signed.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
                            .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), f"{run_dir}/sets")
         members = sets.select(F.explode("bands").alias("bucket"), "doc", "n")
-        shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+        shared = _open_buckets(members.withColumn("group", F.col("doc")))
         members = materialize(members.join(shared, "bucket"), f"{run_dir}/members")
         involved = materialize(members.select("doc").distinct(), f"{run_dir}/involved")
         texts = materialize(rows.withColumnRenamed("doc_id", "doc").join(involved, "doc").dropDuplicates(["doc"]), f"{run_dir}/texts")
