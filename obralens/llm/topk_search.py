@@ -108,7 +108,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192
     ``rank`` (from 1), ``vec_id`` and ``score``, the inner product; ties go to
     the smaller id, the query's own id is left out. Null vectors take no part,
     and vectors only meet those of their own length. Fewer than ``k`` others
-    give fewer rows.
+    give fewer rows. A repeated query is answered once, by its smallest vector; a
+    repeated vector is a candidate each time.
 
     A task scores a group of queries against a shard of blocks; each shard
     returns at most ``k`` rows a query, merged by a ranking that cuts before it
@@ -122,7 +123,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192
         return materialize(valid.mapInArrow(lambda b: _pack(b, size), PACKED), f"{run_dir}/{name}")
 
     shards = packed(vectors, shard_rows, "shards")
-    groups = packed(queries, query_rows, "queries").select(F.col("width").alias("query_width"), F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"))
+    once = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    groups = packed(once, query_rows, "queries").select(F.col("width").alias("query_width"), F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"))
     with small_batches(spark, rows=4):
         found = materialize(shards.crossJoin(groups).mapInArrow(lambda b: _search(b, k, block), "query_id long, vec_id long, score long"), f"{run_dir}/found")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -1,15 +1,16 @@
-r"""Write web archives (WARC 1.1) and read them back in parallel.
+r"""Write web archives (WARC 1.1) and read them, or older ones, in parallel.
 
 The writer stores a page whose payload equals another one's as a revisit. The
-reader splits archives anywhere: every place that holds the version line
-``WARC/1.1`` is a candidate record, and its ``Content-Length`` says where its
+reader splits archives anywhere: every place that holds a version line, such as
+``WARC/1.0``, is a candidate record, and its ``Content-Length`` says where its
 successor must begin. The same bytes inside a payload make false candidates.
 The chain of successors from the start of the file tells them apart: stretches
 in which each candidate leads to the next are contracted, and pointer jumping
 over the stretches keeps the ones that the first can reach.
 
 Archives are written and read by Spark's text source, so they may lie in any
-store it knows. ``\r\n\r\n`` ends a record and serves as its line separator.
+store it knows, and be compressed (one task then reads a whole file).
+``\r\n\r\n`` ends a record and serves as its line separator.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obralens.llm.steps import settings
 from obralens.sources.layers import materialize, new_run_dir
 
-MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
+#: What starts a record of any version 1, the rest of the written version line, and what ends a record.
+MAGIC, VERSION, END = "WARC/1.", "1\r\n", "\r\n\r\n"
+
+#: The standard's name for revisits that were found by comparing payload digests.
+SAME_DIGEST = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(name: str, value: Column) -> Column:
@@ -40,6 +46,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str, url: str, body: st
     Of pages with equal payloads of at least ``least_bytes`` the one with the
     largest id is a response and the others revisit it; a null payload is
     empty. Line ends in an address are left out, so that it stays one header.
+    A page that is given twice is written twice. Records are dated with the time
+    of writing.
     """
     spark = pages.sparkSession
     # stored, so that Spark knows its size and broadcasts it only when small
@@ -50,11 +58,13 @@ def write_archives(pages: DataFrame, path: str, page_id: str, url: str, body: st
             .join(shared, "digest", "left"))
     revisit = F.coalesce(F.col("refers_to") != F.col("page"), F.lit(False))
     stored = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
-        F.lit(MAGIC), F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit\r\n")).otherwise(F.lit("response\r\n")),
+        F.lit(MAGIC + VERSION), F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit\r\n")).otherwise(F.lit("response\r\n")),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(">"))),
-        _header("WARC-Target-URI", F.col("uri")),
-        F.when(revisit, _header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">")))).otherwise(F.lit("")),
+        _header("WARC-Date", now), _header("WARC-Target-URI", F.col("uri")),
+        F.when(revisit, F.concat(_header("WARC-Profile", F.lit(SAME_DIGEST)),
+                                 _header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))))).otherwise(F.lit("")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Payload-Length", F.octet_length("payload").cast("string")),
         F.lit("Content-Length: "), F.octet_length(stored).cast("string"), F.lit(END), stored)
@@ -62,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str, url: str, body: st
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes after every version line, by split and order within it."""
+    """The bytes after every ``MAGIC``, by split and order within it."""
     return (spark.read.option("lineSep", MAGIC).text(path)
             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                     F.monotonically_increasing_id().alias("nth")))
@@ -75,10 +85,10 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     chunks = _chunks(spark, path).withColumn("size", F.octet_length("value").cast("long")).withColumn("header", F.octet_length(head) + len(END))
 
     def field(name: str) -> Column:
-        return F.regexp_extract(head, rf"(?:^|\r\n){name}: ([^\r\n]*)", 1)
+        return F.regexp_extract(head, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1)
 
     declared = field("Content-Length").try_cast("long")
-    parsed = chunks.withColumn("length", F.when((F.col("header") <= F.col("size")) & (declared >= 0), declared))
+    parsed = chunks.withColumn("length", F.when(F.col("value").rlike(r"^\d\r\n") & (F.col("header") <= F.col("size")) & (declared >= 0), declared))
     needs = F.col("header") + F.col("length") + len(END)
     whole = F.coalesce(needs == F.col("size"), F.lit(False))
     return parsed.select(
@@ -96,7 +106,7 @@ def _payload(value: str, header: str, length: str) -> Column:
 def _with_offsets(chunks: DataFrame) -> DataFrame:
     """Add ``start``, the offset of each candidate's version line: sizes summed
     within every split, then over the splits of a file. What precedes a file's
-    first version line is no candidate."""
+    first version line has a negative one."""
     step = F.col("size") + len(MAGIC)
     splits = chunks.groupBy("file", "split").agg(F.sum(step).alias("bytes"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +114,7 @@ def _with_offsets(chunks: DataFrame) -> DataFrame:
     within = Window.partitionBy("file", "split").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
     return (chunks.withColumn("before", F.coalesce(F.sum(step).over(within), F.lit(0)))
             .join(splits, ["file", "split"]).withColumn("start", F.col("split_start") + F.col("before") - len(MAGIC))
-            .drop("split_start", "before").where("start >= 0"))
+            .drop("split_start", "before"))
 
 
 def reachable_stretches(stretches: DataFrame, run_dir: str) -> DataFrame:
@@ -156,10 +166,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A payload may hold anything, version lines and whole records included.
     After a record of wrong length the rest of its file is unreachable and
-    left out. No records give no rows.
+    left out. Empty files give no rows; one that starts with anything but a
+    record raises ``ValueError``.
     """
-    run_dir = new_run_dir(spark, "archives")
-    placed = materialize(_with_offsets(_candidates(spark, path)), f"{run_dir}/candidates")
+    # both passes must split the files alike, also if executors come or go between them
+    with settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        return _read(spark, path, new_run_dir(spark, "archives"))
+
+
+def _read(spark: SparkSession, path: str, run_dir: str) -> DataFrame:
+    found = materialize(_with_offsets(_candidates(spark, path)), f"{run_dir}/candidates")
+    foreign = found.where("start < 0 and size > 0").select("file").first()
+    if foreign:
+        raise ValueError(f"not a web archive of version 1: {foreign.file}")
+    placed = found.where("start >= 0")
     owned = materialize(_verified(placed, run_dir), f"{run_dir}/owned")
     records = placed.join(owned.where("start = owner").select("file", "start"), ["file", "start"])
 
@@ -170,6 +190,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("chunks"))
               .withColumn("text", F.array_join(F.col("chunks.value"), MAGIC))
               .select("file", F.col("owner").alias("start"), F.sha1(_payload("text", "header", "length")).alias("joined_digest")))
+    joined = materialize(joined, f"{run_dir}/joined")
     revisit = F.col("record_type") == "revisit"
     return records.join(joined, ["file", "start"], "left").select(
         "file", "start", "record_type", "record_id", "uri", "refers_to",
