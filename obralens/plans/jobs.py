@@ -613,3 +613,8 @@ def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """What every CSV delivery brought: repeats, damaged records, new codes."""
     return deliveries.delivery_report(read_table(spark, folder, "feed_files"))
 
+
+def delivery_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many project codes each CSV delivery shares with the one before it."""
+    path = os.path.join(new_run_dir(spark, "sketches"), "codes")
+    return deliveries.delivery_overlaps(deliveries.update_sketches(read_table(spark, folder, "feed_files"), path))
