@@ -14,7 +14,7 @@ from obralens.llm import (decontamination, language_id, minhash, mixing, packing
 from obralens.sources.layers import new_run_dir
 
 #: Sites to take or to leave out; a rule's path is a prefix.
-URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"), ("com/de/", "block"))
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 SHARDS = 24
 NEIGHBOURS, SCALE = 10, 1024
 #: Weights of the sources in a mix, in order of their names, repeating.

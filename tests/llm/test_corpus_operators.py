@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(__file__))
 
 import brute_force
-from obralens.llm import chat_template, conversations, decontamination, language_id, minhash, packing, sharding, suffix_dedup, topk_search, url_filter, warc
+from obralens.llm import chat_template, conversations, decontamination, jobs, language_id, minhash, packing, sharding, suffix_dedup, topk_search, url_filter, warc
 from obralens.sources.layers import new_run_dir
 
 DOCS = "doc_id long, text string"
@@ -157,6 +157,16 @@ def test_url_rules(spark):
                    4: ("", "", None, "block"), 5: ("", "", None, "block"), 6: ("bad.org", "", None, "block"), 7: ("org", "/a", "org/", "allow")}
 
 
+def test_each_listed_rule_gives_its_own_verdict(spark, scratch):
+    # Made up: one address for each rule, and one that none fits.
+    urls = {1: "http://a.org/x", 2: "http://www.example.org/es/x", 3: "http://example.org/en/12", 4: "http://example.org/en/2", 5: "http://b.com/fr/x",
+            6: "http://b.com/de/x", 7: "http://b.net/"}
+    spark.createDataFrame(list(urls.items()), "page_id long, url string").write.parquet(f"{scratch}/addresses/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in jobs.url_verdicts(spark, f"{scratch}/addresses").collect()}
+    assert got == {1: ("org/", "allow"), 2: ("example.org/es/", "block"), 3: ("example.org/en/1", "block"), 4: ("org/", "allow"),
+                   5: ("com/fr/", "allow"), 6: ("com/de/", "block"), 7: (None, "allow")}
+
+
 def test_reparameterised_questions(spark):
     question = "Tomorrow morning the baker Anna will sell 12 loaves for 3 dollars each and Anna keeps half of the 12 loaves"
     docs = spark.createDataFrame([
