@@ -40,6 +40,13 @@ def test_silver_and_gold_shapes(spark, folder):
     assert 0 < fact.count() == gold.select("CODIGO_UNICO").distinct().count()
 
 
+def test_wide_stages_run_as_compiled_code(spark, folder):
+    """The JVM interprets methods of more than 8,000 bytes."""
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    medallion.build_silver(read_feeds(spark, folder), classify=False)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_fact_does_not_depend_on_the_encoder(spark, folder):
     gold = medallion.build_gold(medallion.build_silver(read_feeds(spark, folder), classify=True))
     with_cat = sorted(map(tuple, medallion.build_star(medallion.banded_gold(gold))
