@@ -20,9 +20,9 @@ from obralens import preset
 from obralens.functions.text import clean_text
 from obralens.operators import classify, dimensional
 from obralens.operators.relational import first_in_star_order
-from obralens.plans.medallion import banded_gold, build_gold, build_silver
+from obralens.plans.medallion import allow_wide_plans, banded_gold, build_gold, build_silver
 from obralens.sources.feeds import Feeds
-from obralens.sources.layers import materialize, new_run_dir, write_layers
+from obralens.sources.layers import materialize, new_run_dir, write_layer, write_layers
 from obralens.sources.versions import Versions
 
 #: The published star, as in ``StarSchema.tables``.
@@ -74,6 +74,7 @@ def refresh(spark: SparkSession, root: str, feeds: Feeds, as_of: datetime = pres
     nothing has changed, nothing is written. Another ``as_of`` changes every
     project.
     """
+    allow_wide_plans(spark)
     versions, scratch = Versions(spark, root), new_run_dir(spark, "refresh")
     before, folder = versions.current(), versions.begin()
     keep = lambda name, df: materialize(df, os.path.join(scratch, name))
@@ -81,29 +82,30 @@ def refresh(spark: SparkSession, root: str, feeds: Feeds, as_of: datetime = pres
     problems = feeds.tracking.select(clean_text("ULT_PROBLEMA").alias("ULT_PROBLEMA"))
     labels = keep("labels", classify.semantic_labels(problems, encoder=encoder))
     marks = materialize(fingerprints(feeds, labels, as_of), os.path.join(folder, "fingerprints"))
-    stale = marks.select("project")
     if before:
         known = spark.read.parquet(os.path.join(before, "fingerprints"))
-        stale = marks.exceptAll(known).select("project").union(known.exceptAll(marks).select("project")).distinct()
-    stale = keep("stale", stale)
-    if before and stale.isEmpty():
-        return fact_changes(versions.read(STAR[0]).limit(0), versions.read(STAR[0]).limit(0))
+        stale = keep("stale", marks.exceptAll(known).select("project").union(known.exceptAll(marks).select("project")).distinct())
+        if stale.isEmpty():
+            return fact_changes(versions.read(STAR[0]).limit(0), versions.read(STAR[0]).limit(0))
 
     def affected(table: DataFrame, how: str, key: Column) -> DataFrame:
         return table.withColumn("__project", _project(key)).join(stale.withColumnRenamed("project", "__project"), "__project", how).drop("__project")
 
-    def with_kept(name: str, rebuilt: DataFrame, key: str = preset.KEY) -> DataFrame:
-        """The rebuilt rows and those of all other projects as they were."""
-        if not before:
-            return rebuilt
-        return affected(spark.read.parquet(os.path.join(before, name)), "left_anti", F.col(key)).unionByName(rebuilt)
-
-    changed = Feeds(*(affected(feed, "left_semi", clean_text(preset.KEY)) for feed in (feeds.active, feeds.closed, feeds.tracking)))
-    silver = keep("silver", build_silver(changed, as_of, labels=labels))
-    gold = keep("gold", build_gold(silver, as_of))
-    firsts = first_in_star_order(banded_gold(gold))
     at = lambda name: os.path.join(folder, name)
-    write_layers({at("silver"): with_kept("silver", silver), at("gold"): with_kept("gold", gold), at("first_rows"): with_kept("first_rows", firsts)})
+    if before:
+        def with_kept(name: str, rebuilt: DataFrame) -> DataFrame:
+            """The rebuilt rows and those of all other projects as they were."""
+            return affected(spark.read.parquet(os.path.join(before, name)), "left_anti", F.col(preset.KEY)).unionByName(rebuilt)
+
+        changed = Feeds(*(affected(feed, "left_semi", clean_text(preset.KEY)) for feed in (feeds.active, feeds.closed, feeds.tracking)))
+        silver = keep("silver", build_silver(changed, as_of, labels=labels))
+        gold = keep("gold", build_gold(silver, as_of))
+        firsts = first_in_star_order(banded_gold(gold))
+        write_layers({at("silver"): with_kept("silver", silver), at("gold"): with_kept("gold", gold), at("first_rows"): with_kept("first_rows", firsts)})
+    else:  # every project is new: no rows to select or to keep
+        silver = materialize(build_silver(feeds, as_of, labels=labels), at("silver"))
+        gold = materialize(build_gold(silver, as_of), at("gold"))
+        write_layer(first_in_star_order(banded_gold(gold)), at("first_rows"))
 
     all_gold, first_rows = spark.read.parquet(at("gold")), spark.read.parquet(at("first_rows"))
     write_layers({at("dim_ubicacion"): dimensional.dim_location(all_gold), at("dim_institucion"): dimensional.dim_institution(all_gold),
@@ -113,7 +115,9 @@ def refresh(spark: SparkSession, root: str, feeds: Feeds, as_of: datetime = pres
     fact = materialize(dimensional.build_fact(first_rows, read("dim_ubicacion"), read("dim_institucion"), read("dim_estructura")), at(STAR[0]))
     dimensional.assert_unique(fact, "SK_Proyecto")
 
-    old = affected(spark.read.parquet(os.path.join(before, STAR[0])), "left_semi", F.col("SK_Proyecto")) if before else fact.limit(0)
-    changes = materialize(fact_changes(old, affected(fact, "left_semi", F.col("SK_Proyecto"))), at("changes"))
+    old, new = fact.limit(0), fact
+    if before:
+        old, new = (affected(f, "left_semi", F.col("SK_Proyecto")) for f in (spark.read.parquet(os.path.join(before, STAR[0])), fact))
+    changes = materialize(fact_changes(old, new), at("changes"))
     versions.publish(folder)
     return changes

@@ -9,7 +9,7 @@ from obralens.operators.dimensional import DuplicateKeyError
 from obralens.plans import refresh as plan
 from obralens.plans.medallion import build_gold, build_silver
 from obralens.sources.feeds import Feeds, read_feeds
-from obralens.sources.layers import new_run_dir
+from obralens.sources.layers import list_folders, new_run_dir
 from obralens.sources.versions import Versions
 
 TABLES = ("silver", "gold", *plan.STAR)
@@ -56,6 +56,13 @@ def test_a_refresh_equals_a_full_run(spark, data_root, monkeypatch):
     assert plan.refresh(spark, root, now).count() == 0
 
 
+def test_a_first_refresh_stores_every_table_once(spark, data_root, monkeypatch):
+    scratch = new_run_dir(spark, "refresh-test")
+    monkeypatch.setattr(plan, "new_run_dir", lambda *_: scratch)
+    plan.refresh(spark, new_run_dir(spark, "refresh-test"), read_feeds(spark, os.path.join(data_root, "sf0.001")))
+    assert list_folders(spark, scratch) == ["labels"]
+
+
 def test_changes_between_two_facts(spark):
     schema = "SK_Proyecto string, SK_Ubicacion long, A double, B string"
     old = spark.createDataFrame([("x", 1, 1.0, None), (None, 1, 2.0, "b"), ("same", 1, None, "b"), ("", 1, 1.0, "b")], schema)
