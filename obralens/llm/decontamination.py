@@ -21,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obralens.llm.bloom import bloom_filter
 from obralens.llm.steps import free_name, free_shuffles
-from obralens.llm.url_filter import MAX_BLOCKS
 from obralens.sources.layers import materialize, new_run_dir
 
 #: Template words in a window.
@@ -86,29 +86,10 @@ def _windows(words: Column) -> Column:
     return _bound(words, lambda w: _hashes(w, WINDOW))
 
 
-def _mask(window: Column) -> Column:
-    """Four of the 64 bits of a block, by a window's hash."""
-    mask = F.lit(0).cast("long")
-    for shift in (40, 46, 52, 58):
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(window, shift).bitwiseAND(F.lit(63)).cast("int")))
-    return mask
-
-
 def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents that may have a window whose
     ``hash`` is wanted: all that have one, and about one other in a thousand."""
-    # Four blocks a window, since a text has hundreds of chances; at most 8 MB.
-    blocks = min(MAX_BLOCKS, 1 << (4 * wanted.count()).bit_length())
-    spark = docs.sparkSession
-    set_bits = wanted.select(F.pmod("hash", F.lit(blocks)).alias("block"), _mask(F.col("hash")).alias("bits"))
-    unset = spark.range(blocks).select(F.col("id").alias("block"), F.lit(0).cast("long").alias("bits"))
-    words = set_bits.unionAll(unset).groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    bloom = words.agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "bits"))), lambda w: w["bits"]).alias("bloom"))
-
-    def may_be_wanted(window: Column) -> Column:
-        bits = F.element_at("bloom", (F.pmod(window, F.lit(blocks)) + 1).cast("int"))
-        return (bits != 0) & (bits.bitwiseAND(_mask(window)) == _mask(window))
-
+    bloom, may_be_wanted = bloom_filter(wanted)
     windows = _windows(_array(template(plain_words(F.col("text")))))
     return docs.where("doc_id is not null").select("doc_id", "text").crossJoin(F.broadcast(bloom)).where(F.exists(windows, may_be_wanted)).select("doc_id", "text")
 

@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obralens.llm.bloom import bloom_filter
 from obralens.llm.components import components
 from obralens.llm.shingles import Shingler, mix
-from obralens.llm.steps import free_name, free_shuffles, small_batches
+from obralens.llm.steps import TEXTS_AT_ONCE, free_name, free_shuffles, small_batches
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
@@ -49,9 +50,6 @@ PIVOTS = 2
 #: Shingles of a family's texts on one side of a comparison.
 BLOCK = 2_000_000
 
-#: Texts sent to Python at once.
-TEXTS_AT_ONCE = 2000
-
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     """``size`` MinHash coordinates of a set of 64-bit hashes."""
@@ -116,21 +114,24 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(times, pa.int64()), pa.array(owners[first])], names=["shingle", "times", "doc"])
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets of ``members`` (bucket, doc, group) that hold several groups.
-    Near copies meet in most of their bands: of buckets with the same documents
-    only one is returned."""
-    same = [F.bit_xor(F.xxhash64("doc", F.lit(salt))).alias(f"held_{salt}") for salt in (1, 2)]
-    held = members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("size"), *same)
-    return held.where("least < most").groupBy("size", "held_1", "held_2").agg(F.min("bucket").alias("bucket")).select("bucket")
+def _in_open_buckets(members: DataFrame, group: str) -> DataFrame:
+    """The rows of ``members`` (bucket, doc, more about doc) whose bucket holds
+    several groups. Near copies meet in most of their bands: of a document's
+    buckets that hold the same documents only the first stays."""
+    bucket = Window.partitionBy("bucket")
+    # most buckets hold one document, and go before more is worked out
+    shared = members.withColumn("size", F.count("*").over(bucket)).where("size > 1")
+    same = [F.bit_xor(F.xxhash64("doc", F.lit(salt))).over(bucket).alias(f"held_{salt}") for salt in (1, 2)]
+    held = shared.select("*", F.min(group).over(bucket).alias("least"), F.max(group).over(bucket).alias("most"), *same).where("least < most")
+    own = [F.first(c).alias(c) for c in members.columns if c not in ("bucket", "doc")]
+    return held.groupBy("doc", "size", "held_1", "held_2").agg(F.min("bucket").alias("bucket"), *own).select(members.columns)
 
 
-def _with_facts(members: DataFrame, facts: DataFrame) -> DataFrame:
-    """``members`` with what ``facts`` says of their documents, if anything. A
-    document is joined once, not once for each of its buckets."""
-    own = [F.first(c).alias(c) for c in members.columns if c not in ("bucket", "doc")]
-    once = members.groupBy("doc").agg(*own, F.collect_list("bucket").alias("buckets"))
-    return once.join(facts, "doc", "left").withColumn("bucket", F.explode("buckets")).drop("buckets")
+def _with_facts(members: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """``members`` with what ``facts`` says of their ``keys``, if anything. Equal
+    rows of several buckets are joined once, not once for each."""
+    once = members.groupBy([c for c in members.columns if c != "bucket"]).agg(F.collect_list("bucket").alias("buckets"))
+    return once.join(facts, list(keys), "left").withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _linkable(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -139,11 +140,11 @@ def _linkable(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     text of their bucket."""
     found = texts.join(members.select("doc").distinct(), "doc", "left_semi").select("doc", "text").mapInArrow(_occurrences, "shingle long, times long, doc long")
     lone = found.groupBy("shingle").agg(F.sum("times").alias("times"), F.min("doc").alias("doc")).where("times = 1").groupBy("doc").agg(F.count("*").alias("lone"))
-    counted = _with_facts(members, lone).withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
-    smallest = counted.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    counted = _with_facts(members, lone, "doc").withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0))).drop("lone")
+    counted = counted.withColumn("smallest", F.min("n").over(Window.partitionBy("bucket")))
     # a partner has at least as many shingles as both share, and as the smallest text of the bucket
     either = F.col("n") + F.greatest("smallest", "common") - F.col("common")
-    return counted.join(smallest, "bucket").where(F.lit(100) * F.col("common") >= F.lit(percent) * either).drop("smallest")
+    return counted.where(F.lit(100) * F.col("common") >= F.lit(percent) * either).drop("smallest")
 
 
 def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -195,8 +196,8 @@ def _family_links(members: DataFrame, texts: DataFrame, percent: int, run_dir: s
     """Links (a, b) that join all ``members`` (bucket, doc, n) which are linked.
     Texts that share buckets, directly or through others, are a family. Large
     families are dealt into blocks, and each pair of blocks is one task."""
-    starts = members.groupBy("bucket").agg(F.min("doc").alias("b"))
-    families = components(members.join(starts, "bucket").select(F.col("doc").alias("a"), "b").distinct(), f"{run_dir}/families")
+    first = F.min("doc").over(Window.partitionBy("bucket"))
+    families = components(members.select(F.col("doc").alias("a"), first.alias("b")).distinct(), f"{run_dir}/families")
     sized = families.select(F.col("node").alias("doc"), F.col("component").alias("family")).join(members.select("doc", "n").distinct(), "doc")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     placed = sized.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
@@ -226,10 +227,9 @@ def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: st
 
     for turn in range(PIVOTS + 1):
         if turn:
-            grouped = _with_facts(members, groups.withColumnRenamed("node", "doc")).select("bucket", "doc", "n", "common", F.coalesce("component", "doc").alias("group"))
+            grouped = _with_facts(members, groups.withColumnRenamed("node", "doc"), "doc").select("bucket", "doc", "n", "common", F.coalesce("component", "doc").alias("group"))
             with free_shuffles(spark):
-                grouped = materialize(grouped, f"{run_dir}/grouped-{turn}")
-                members = materialize(grouped.join(_open_buckets(grouped), "bucket"), f"{run_dir}/members-{turn}")
+                members = materialize(_in_open_buckets(grouped, "group"), f"{run_dir}/members-{turn}")
                 members = materialize(_linkable(members, texts, percent), f"{run_dir}/linkable-{turn}")
         if members.isEmpty():
             return groups
@@ -237,29 +237,29 @@ def link_members(members: DataFrame, texts: DataFrame, percent: int, run_dir: st
             with free_shuffles(spark):
                 return joined(materialize(_family_links(members, texts, percent, run_dir), f"{run_dir}/family-links"), "groups")
 
-        fewest = members.groupBy("bucket", "group").agg(F.count("*").alias("size"))
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "doc"))
-        pivots = (members.join(fewest, ["bucket", "group"]).withColumn("rank", rank).where("rank = 1")
-                  .select("bucket", F.col("doc").alias("pivot"), F.col("n").alias("pivot_n"), F.col("common").alias("pivot_common"), F.col("group").alias("pivot_group"), "size"))
-        pivots = materialize(pivots, f"{run_dir}/pivots-{turn}")
+        bucket = Window.partitionBy("bucket")
+        sized = members.repartition("bucket").withColumn("size", F.count("*").over(Window.partitionBy("bucket", "group")))
+        chosen = F.min(F.struct("size", "doc", "n", "common", "group")).over(bucket)
+        tried = sized.withColumn("chosen", chosen).select(
+            "bucket", "doc", "n", "common", F.col("chosen.doc").alias("pivot"), F.col("chosen.n").alias("pivot_n"), F.col("chosen.common").alias("pivot_common"),
+            (F.col("group") == F.col("chosen.group")).alias("own"), (F.col("chosen.size") == 1).alias("alone"))
+        with free_shuffles(spark):
+            tried = materialize(tried, f"{run_dir}/tried-{turn}")
         # at best, all that the poorer one has in common with others is in both
         most = F.least("common", "pivot_common")
         may_link = F.lit(100) * most >= F.lit(percent) * (F.col("n") + F.col("pivot_n") - most)
-        tried = members.join(pivots, "bucket").where("group != pivot_group")
-        pairs = materialize(tried.where(may_link).select("pivot", "doc").distinct(), f"{run_dir}/pairs-{turn}")
+        pairs = materialize(tried.where(~F.col("own") & may_link).select("pivot", "doc").distinct(), f"{run_dir}/pairs-{turn}")
         with free_shuffles(spark):
             known = materialize(_similarities(pairs, texts), f"{run_dir}/similarities-{turn}")
         groups = joined(known.where(similar).select(F.col("pivot").alias("a"), F.col("doc").alias("b")), f"groups-{turn}")
 
-        rest = members.join(pivots.select("bucket", F.col("pivot").alias("doc")), ["bucket", "doc"], "left_anti")
-        least_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        apart = (tried.join(known, ["pivot", "doc"], "left").withColumn("linked", similar)
-                 .withColumn("apart", F.coalesce(1 - F.col("both") / F.col("either"), least_apart)))
-        others = apart.groupBy("bucket").agg(F.min(F.when(~F.col("linked"), F.col("apart"))).alias("nearest"))
         # members of the pivot's own group weren't compared with it, so nothing is settled against them
-        settled = (apart.where("linked and size = 1").join(others, "bucket")
-                   .where(F.col("nearest").isNull() | (F.col("nearest") > F.col("apart") + limit + 1e-9)).select("bucket", "doc"))
-        members = rest.join(settled, ["bucket", "doc"], "left_anti").select("bucket", "doc", "n", "common")
+        least_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
+        apart = (_with_facts(tried.where("doc != pivot"), known, "pivot", "doc").withColumn("linked", similar & ~F.col("own"))
+                 .withColumn("apart", F.when(~F.col("own"), F.coalesce(1 - F.col("both") / F.col("either"), least_apart))))
+        nearest = F.min(F.when(~F.col("linked"), F.col("apart"))).over(bucket)
+        settled = F.col("linked") & F.col("alone") & (F.col("nearest").isNull() | (F.col("nearest") > F.col("apart") + limit + 1e-9))
+        members = apart.withColumn("nearest", nearest).where(~settled).select("bucket", "doc", "n", "common")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -278,13 +278,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = docs.select("doc_id", "text")
     with free_shuffles(spark), small_batches(spark, TEXTS_AT_ONCE):
         signed = materialize(rows.mapInArrow(_signatures, "doc_id long, n_shingles long, fingerprint binary, bands array<long>"), f"{run_dir}/signatures")
-        sets = materialize(signed.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
-                           .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), f"{run_dir}/sets")
-        members = sets.select(F.explode("bands").alias("bucket"), "doc", "n")
-        shared = _open_buckets(members.withColumn("group", F.col("doc")))
-        members = materialize(members.join(shared, "bucket"), f"{run_dir}/members")
+        by_set = signed.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
+        first = [F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n")]
+        members = by_set.agg(*first, F.first("bands").alias("bands")).select(F.explode("bands").alias("bucket"), "doc", "n")
+        members = materialize(_in_open_buckets(members, "doc"), f"{run_dir}/members")
+        sets = materialize(by_set.agg(*first), f"{run_dir}/sets")
         involved = materialize(members.select("doc").distinct(), f"{run_dir}/involved")
-        texts = materialize(rows.withColumnRenamed("doc_id", "doc").join(involved, "doc").dropDuplicates(["doc"]), f"{run_dir}/texts")
+        bloom, may_be_involved = bloom_filter(involved.select(F.xxhash64("doc").alias("hash")))
+        texts = rows.withColumnRenamed("doc_id", "doc").crossJoin(F.broadcast(bloom)).where(may_be_involved(F.xxhash64("doc"))).select("doc", "text")
+        texts = materialize(texts.join(involved, "doc").dropDuplicates(["doc"]), f"{run_dir}/texts")
         linked = link_members(members, texts, percent, run_dir)
     groups = sets.select("fingerprint", "doc").join(linked.withColumnRenamed("node", "doc"), "doc", "left").select(
         "fingerprint", F.coalesce("component", "doc").alias("component"))

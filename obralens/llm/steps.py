@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from obralens.shipping import ship_by_value
+
+#: Texts handled at once in a Python task.
+TEXTS_AT_ONCE = 2000
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -29,6 +35,13 @@ def small_batches(spark: SparkSession, rows: int):
     return settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows)})
 
 
+def pieces(batches: Iterable[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at once: a task holds several copies of what it works on."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def free_shuffles(spark: SparkSession):
     """Delete a step's shuffle files when it ends. For steps that write their
     result, so that a long job needs the disk of its largest step only."""
@@ -41,3 +54,6 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+ship_by_value(__name__)

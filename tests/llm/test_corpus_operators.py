@@ -13,6 +13,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 import brute_force
 from obralens.llm import chat_template, conversations, decontamination, jobs, language_id, minhash, packing, sharding, suffix_dedup, topk_search, url_filter, warc
+from obralens.llm.bloom import bloom_filter
 from obralens.sources.layers import new_run_dir
 
 DOCS = "doc_id long, text string"
@@ -301,3 +302,17 @@ def test_empty_tables(spark):
                    sharding.assign_shards(none, "doc_id", 3), url_filter.judge_urls(pages, rules, "page_id", "url"), topk_search.top_k(vectors, vectors, 3),
                    decontamination.find_questions(none, none.withColumnRenamed("doc_id", "item_id")), conversations.format_conversations(turns)):
         assert result.count() == 0
+
+
+def test_buckets_are_opened_without_a_join(spark):
+    members = spark.createDataFrame([(b, d, d * 10) for b in (1, 2, 3) for d in (5, 6)] + [(4, 5, 50), (4, 7, 70), (9, 8, 80)], "bucket long, doc long, n long")
+    opened = minhash._in_open_buckets(members, "doc")
+    assert sorted(map(tuple, opened.collect())) == [(1, 5, 50), (1, 6, 60), (4, 5, 50), (4, 7, 70)]
+    assert "Join" not in opened._jdf.queryExecution().toString()
+
+
+def test_a_bloom_filter_passes_all_that_is_wanted(spark):
+    hashes = spark.range(10_000).select("id", F.xxhash64("id").alias("hash"))
+    bloom, may_be_wanted = bloom_filter(hashes.where("id % 10 = 0").select("hash"))
+    passed = {r.id for r in hashes.crossJoin(F.broadcast(bloom)).where(may_be_wanted(F.col("hash"))).collect()}
+    assert passed >= set(range(0, 10_000, 10)) and len(passed) < 1100
