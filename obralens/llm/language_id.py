@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obralens.llm.steps import pieces
 from obralens.shipping import ship_by_value
 
 #: Trigrams are counted in this many hash bins.
@@ -184,7 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _known(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         texts = batch.column("text").to_pylist()
         if not model.languages:
             yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in texts], pa.bool_()))

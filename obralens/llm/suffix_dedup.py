@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obralens.llm.shingles import mix
-from obralens.llm.steps import free_name, free_shuffles
+from obralens.llm.steps import TEXTS_AT_ONCE, free_name, free_shuffles, pieces, small_batches
 from obralens.shipping import ship_by_value
 from obralens.sources.layers import materialize, new_run_dir
 
@@ -172,10 +172,8 @@ def _find(rows: list[list[np.ndarray]], around: list[bytes]) -> tuple[np.ndarray
     sizes = np.array([len(x) for x in around])
     width, n = CHOICE - 1 + LEAST, len(around)
     table = np.full((n, width), PAD, np.uint16)
-    firsts = np.cumsum([0, *sizes[:-1]])
-    data = np.frombuffer(b"".join(around), np.uint8)
-    left = np.arange(n) * width + CHOICE - 1 - before
-    table.reshape(-1)[np.arange(len(data)) + np.repeat(left - firsts, sizes)] = data
+    at, left = np.arange(width), (CHOICE - 1 - before)[:, None]
+    table[(at >= left) & (at < left + sizes[:, None])] = np.frombuffer(b"".join(around), np.uint8)
     anchor = starts + before
     place = np.lexsort((anchor, docs))
     new = np.concatenate([[0], (np.diff(docs[place]) != 0) | (np.diff(anchor[place]) != 0)])
@@ -235,11 +233,11 @@ def repeated_ranges(docs: DataFrame, run_dir: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text")
     same = Window.partitionBy("gram")
-    with free_shuffles(spark):
+    with free_shuffles(spark), small_batches(spark, TEXTS_AT_ONCE):
         runs = (rows.mapInArrow(_anchor_rows, "gram long, doc_id long, run long").withColumn("times", F.count("*").over(same))
                 .where("times > 1").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "run", (F.col("times") > HOT).alias("hot"))).alias("runs")))
         runs = materialize(runs, f"{run_dir}/anchors")
-    with free_shuffles(spark):
+    with free_shuffles(spark), small_batches(spark, TEXTS_AT_ONCE):
         found = rows.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_surroundings, "key long, doc_id long, start long, before long, around binary")
         ordered = found.repartition("key").sortWithinPartitions("key", "doc_id", "start")
         return materialize(ordered.mapInArrow(_repeats, "doc_id long, begin long, end long"), f"{run_dir}/ranges")
@@ -265,7 +263,7 @@ def _cut_all(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, int]]:
 
 
 def _report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         rows = [(size, size - len(left), spans, hashlib.sha256(left).hexdigest()) for size, left, spans in _cut_all(batch)]
         columns = [pa.array([r[i] for r in rows], pa.string() if i == 3 else pa.int64()) for i in range(4)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
@@ -292,7 +290,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
 
 def _shortened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         cuts = list(_cut_all(batch))
         at = batch.schema.get_field_index("text")
         texts = [left.decode("utf-8", "ignore") if spans else text.as_py() for (_, left, spans), text in zip(cuts, batch.column("text"), strict=True)]

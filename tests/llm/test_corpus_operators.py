@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -311,6 +312,17 @@ def test_buckets_are_opened_without_a_join(spark):
     assert "Join" not in opened._jdf.queryExecution().toString()
 
 
+def test_aligned_surroundings_need_little_memory():
+    rows = 5000
+    around = [bytes([i % 251]) * (suffix_dedup.LEAST + 60) for i in range(rows)]
+    places = [[np.arange(rows)], [np.zeros(rows, np.int64)], [np.full(rows, 60)]]
+    tracemalloc.start()
+    repeated, _ = suffix_dedup._find(places, around)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert repeated.any() and peak < 8 * sum(map(len, around))
+
+
 def test_a_bloom_filter_passes_all_that_is_wanted(spark):
     hashes = spark.range(10_000).select("id", F.xxhash64("id").alias("hash"))
     bloom, may_be_wanted = bloom_filter(hashes.where("id % 10 = 0").select("hash"))
