@@ -7,7 +7,7 @@ import random
 import pytest
 
 from obralens.plans.runner import run_layers
-from obralens.sources.csv_files import read_raw_csv
+from obralens.sources.csv_files import csv_chunks, csv_records, read_raw_csv
 from obralens.sources.feeds import Feeds, read_csv_feed, read_csv_feeds, read_feeds
 from obralens.sources.layers import new_run_dir
 
@@ -66,3 +66,20 @@ def test_csv_files_give_the_fact_of_the_stored_feeds(spark, data_root):
 
     expected = run_layers(spark, root + "/stored", Feeds(*map(without_empty, (stored.active, stored.closed, stored.tracking)))).fact
     assert sorted(map(str, fact.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_the_text_of_a_file_is_parsed_once_where_it_was_read(spark, tmp_path):
+    path = tmp_path / "made_up.csv"
+    path.write_text('a,b\n1,"x\ny"\n\n2,z\n')
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = csv_records(csv_chunks(spark, str(path), 1))
+        plan = records._jdf.queryExecution().optimizedPlan().toString()
+        joins = records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in joins and "BroadcastHashJoin" in joins
+    # once for all chunks, once for those that share a record with others
+    assert plan.count("regexp_extract_all") == 2
+    assert [r.record for r in records.orderBy("line").collect()] == ["a,b", '1,"x\ny"', "2,z"]
